@@ -41,6 +41,26 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
             .drop("_part", "_off", "_local"))
 
 
+def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
+                partition: Sequence[str] = ()) -> DataFrame:
+    """Inclusive cumulative sum of ``value`` in ``order`` within each ``partition`` group, distributed.
+
+    Same layout as ``dense_index``: range partitions on the ordering, a local
+    running sum inside each, plus the totals of the ranges before it. A hot
+    group is spread over as many ranges as its size needs.
+    """
+    keys = list(partition) + list(order)
+    ranged = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    totals = ranged.groupBy(*partition, "_part").agg(F.sum(value).alias("_t"))
+    w_off = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w_off), F.lit(0))).drop("_t")
+    local = Window.partitionBy(*partition, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("_local", F.sum(value).over(local))
+    return (summed.join(offsets, [*partition, "_part"])
+            .withColumn(out, F.col("_off") + F.col("_local"))
+            .drop("_part", "_off", "_local"))
+
+
 def subtract_keep_duplicates(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` absent from ``b`` (null-safe), duplicates of ``a`` kept."""
     cond = [a[c].eqNullSafe(b[c]) for c in a.columns]
