@@ -55,3 +55,26 @@ def hour_token(c) -> Column:
     tok = F.get(F.split(c, " ", -1), 1)
     hour = F.substring_index(tok, ":", 1)
     return F.coalesce(hour, F.lit("0"))
+
+
+def seeded_split(df, key: Column, train_fraction: float = 0.7, seed: int = 42):
+    """(train, test): each row goes by a hash of its key text and the seed.
+
+    Unlike ``randomSplit`` the assignment depends only on the row, not on
+    partitioning or row order, so it is the same on every cluster layout and
+    after any executor loss. Rows with equal keys land on the same side.
+    """
+    side = keyed_split(F.concat(F.lit(f"{seed}:"), key.cast("string")), train_fraction)
+    tagged = df.withColumn("_side", side)
+    return (tagged.filter(F.col("_side") == "train").drop("_side"),
+            tagged.filter(F.col("_side") == "test").drop("_side"))
+
+
+def dot(a, b) -> Column:
+    """Dot product of two equal-length numeric arrays."""
+    return F.aggregate(F.zip_with(col_(a), col_(b), lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
+
+
+def norm2(a) -> Column:
+    """Euclidean norm of a numeric array."""
+    return F.sqrt(F.aggregate(F.transform(col_(a), lambda x: x * x), F.lit(0.0), lambda s, v: s + v))
