@@ -95,6 +95,20 @@ def test_field_dictionary_example(spark):
     assert first == [(cols[0], 1, 0), (cols[0], 2, 1), (cols[0], -1, 2), (cols[1], 1, 3), (cols[1], -1, 4)]
 
 
+def test_encode_features_uses_the_dictionary_and_unknown_slots(spark):
+    cols = S.USER_BINNED
+    fitted = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0)], "a double, b double")
+    table = fitted.select(*[F.col("a" if i == 0 else "b").alias(c) for i, c in enumerate(cols[:2])],
+                          *[F.lit(0.0).alias(c) for c in cols[2:] + S.ITEM_BINNED])
+    d = S.field_dictionary(table)
+    # Buckets 3 and -5 were never seen when the dictionary was built: they take the unknown slot.
+    rows = spark.createDataFrame([(2.0, 1.0), (3.0, 1.0), (-5.0, 0.0)], "a double, b double")
+    probe = rows.select(*[F.col("a" if i == 0 else "b").alias(c) for i, c in enumerate(cols[:2])],
+                        *[F.lit(0.0).alias(c) for c in cols[2:] + S.ITEM_BINNED])
+    got = [r.user_feature[:2] for r in S.encode_features(probe, d).collect()]
+    assert got == [[1, 3], [2, 3], [2, 4]]
+
+
 def test_article_samples_shape(spark, sf_small):
     samples = S.article_training_samples_query(spark, sf_small)
     assert len(samples.columns) == 19
