@@ -41,9 +41,10 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
             .drop("_part", "_off", "_local"))
 
 
-def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
-                partition: Sequence[str] = ()) -> DataFrame:
-    """Inclusive cumulative sum of ``value`` in ``order`` within each ``partition`` group, distributed.
+def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str],
+                 partition: Sequence[str] = ()) -> DataFrame:
+    """Inclusive cumulative sums of several columns (``{value: out}``) in ``order`` within each
+    ``partition`` group, distributed, in one range repartition.
 
     Same layout as ``dense_index``: range partitions on the ordering, a local
     running sum inside each, plus the totals of the ranges before it. A hot
@@ -51,14 +52,20 @@ def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
     """
     keys = list(partition) + list(order)
     ranged = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    totals = ranged.groupBy(*partition, "_part").agg(F.sum(value).alias("_t"))
+    totals = ranged.groupBy(*partition, "_part").agg(*[F.sum(v).alias(f"_t_{o}") for v, o in values.items()])
     w_off = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w_off), F.lit(0))).drop("_t")
+    offsets = totals.select(*partition, "_part", *[F.coalesce(F.sum(f"_t_{o}").over(w_off), F.lit(0)).alias(f"_off_{o}")
+                                                   for o in values.values()])
     local = Window.partitionBy(*partition, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumn("_local", F.sum(value).over(local))
-    return (summed.join(offsets, [*partition, "_part"])
-            .withColumn(out, F.col("_off") + F.col("_local"))
-            .drop("_part", "_off", "_local"))
+    summed = ranged.select("*", *[F.sum(v).over(local).alias(f"_local_{o}") for v, o in values.items()])
+    joined = summed.join(offsets, [*partition, "_part"])
+    return joined.select(*df.columns, *[(F.col(f"_off_{o}") + F.col(f"_local_{o}")).alias(o) for o in values.values()])
+
+
+def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
+                partition: Sequence[str] = ()) -> DataFrame:
+    """Inclusive cumulative sum of one column; see ``running_sums``."""
+    return running_sums(df, order, {value: out}, partition)
 
 
 def subtract_keep_duplicates(a: DataFrame, b: DataFrame) -> DataFrame:
