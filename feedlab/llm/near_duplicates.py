@@ -180,7 +180,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     # Whole sets, of candidates only: from the text of one copy each.
     wanted = near.select("node").unionByName(near.select(F.col("hub").alias("node"))).distinct()
     wanted = stored(wanted.join(nodes.select("node", "id"), "node").select("id", F.col("node").alias("wanted")), "candidates")
-    sets = stored(own.join(wanted, "id").select("wanted", _sets("text").alias("s")).filter(F.col("s.node") == F.col("wanted"))
+    # Merged at every size: a broadcast would change the plan once the candidates outgrow it.
+    sets = stored(own.join(wanted.hint("merge"), "id").select("wanted", _sets("text").alias("s")).filter(F.col("s.node") == F.col("wanted"))
                   .select("s.*").dropDuplicates(["node"]), "sets")
 
     sized = near.groupBy("hub").agg(F.ceil((F.count(F.lit(1)) + 1) / BLOCK).cast("int").alias("blocks"))

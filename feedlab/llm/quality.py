@@ -11,7 +11,7 @@ Jensen-Shannon distance (0 for equal, 1 for disjoint):
 
 References are the mean histograms per language over all documents that pass
 the fixed rules; a document's language is the one whose common words it uses
-most. A document is rejected when a distance exceeds its limit. The word
+most. One that uses none is compared with the mean of all languages. A document is rejected when a distance exceeds its limit. The word
 histogram of a short text is mostly noise, so it counts only from ``WORD_GUARD``
 words on.
 
@@ -105,11 +105,12 @@ def _histograms(counts: DataFrame) -> DataFrame:
     used = {lang: [F.col("_hits")[w] for w in words] for lang, words in COMMON_WORDS.items()}
     totals = {lang: sum(hits[1:], hits[0]) for lang, hits in used.items()}
     most = F.greatest(*totals.values())
-    lang, shares = F.lit(None), F.lit(None)
+    lang, shares = F.lit(None), F.array(*[F.lit(0)] * len(COMMON_WORDS["en"]), F.col("n_words"))
     for name in COMMON_WORDS:
         words = F.array(*used[name], F.col("n_words") - totals[name])
-        lang = F.when(totals[name] == most, F.lit(name)).otherwise(lang)
-        shares = F.when(totals[name] == most, words).otherwise(shares)
+        first = (totals[name] == most) & (most > 0)
+        lang = F.when(first, F.lit(name)).otherwise(lang)
+        shares = F.when(first, words).otherwise(shares)
     other_signs = F.greatest(F.col("_punctuation") - F.col("n_symbols"), F.lit(0))
     space = F.col("_chars") - F.col("word_chars")
     known = [F.col("_capitals"), F.col("_digits"), other_signs, F.col("n_symbols"), space]
@@ -137,11 +138,12 @@ def assess(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
     widest = max(map(len, COMMON_WORDS.values())) + 1
-    means = shares.filter(~F.col("base_failed")).groupBy("lang_used").agg(
+    means = shares.filter(~F.col("base_failed") & F.col("lang_used").isNotNull()).rollup("lang_used").agg(
         F.array(*[F.avg(F.col("_chars_shares")[i]) for i in range(6)]).alias("_chars_mean"),
         F.array(*[F.avg(F.col("_word_shares")[i]) for i in range(widest)]).alias("_word_mean"))
-    # One row for each language above.
-    judged = shares.join(F.broadcast(means), "lang_used", "left").withColumns({
+    # One row for each language above, and the mean of all under null.
+    means = means.withColumnRenamed("lang_used", "_lang")
+    judged = shares.join(F.broadcast(means), F.col("lang_used").eqNullSafe(F.col("_lang")), "left").withColumns({
         "char_distance": js_distance(F.col("_chars_shares"), F.col("_chars_mean")),
         "word_distance": js_distance(F.col("_word_shares"), F.col("_word_mean"))})
     far = (F.col("char_distance") > CHAR_LIMIT) | (
