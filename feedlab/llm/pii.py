@@ -157,10 +157,14 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _number(kinds: Column, kind: str) -> Column:
+    return F.size(F.filter(kinds, lambda k: k == kind))
+
+
 def personal_data_query(spark: SparkSession, base: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     found = with_pii(load(spark, base, "documents").select("doc_id", "text"))
     base_spans = F.filter("pii", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("pii.kind", F.lit(kind).__eq__)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
+    counts = [_number(F.col("pii.kind"), kind).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base_spans), 256).alias("base_sha256"),
                         _listed(F.col("pii")).alias("spans"))
