@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def col_(c) -> Column:

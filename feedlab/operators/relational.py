@@ -1,4 +1,4 @@
-"""Generic relational operators: ranking, numbering, set difference, co-grouping."""
+"""Generic relational operators: ranking, numbering and running sums at any size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlab.session import fresh_subdir
+
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -21,45 +23,40 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
-                partition: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 0 in ``order`` within each ``partition`` group, without a single-partition window.
+def _ranged(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt into ranges of ``keys``, with the range of each row in ``_part``.
 
-    Rows are range-partitioned on the ordering columns; each range is numbered
-    locally and shifted by the sizes of the ranges before it. Only the per-range
-    counts (one row per Spark partition) reach the driver.
+    Range boundaries come from a sample, so planning the same repartition twice
+    can give other ranges. The rows are therefore written to the shared folder
+    with their range, and every later use, also by a retried task, reads that.
     """
-    keys = list(partition) + list(order)
-    ranged = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy(*partition, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    local = Window.partitionBy(*partition, "_part").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local) - 1)
-    return (numbered.join(offsets, [*partition, "_part"])
-            .withColumn(index_col, (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_part", "_off", "_local"))
+    path = fresh_subdir(df.sparkSession, "ranges")
+    df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def running_sums(df: DataFrame, order: Sequence[str], values: dict[str, str],
                  partition: Sequence[str] = ()) -> DataFrame:
     """Inclusive cumulative sums of several columns (``{value: out}``) in ``order`` within each
-    ``partition`` group, distributed, in one range repartition.
+    ``partition`` group, without a single-partition window.
 
-    Same layout as ``dense_index``: range partitions on the ordering, a local
-    running sum inside each, plus the totals of the ranges before it. A hot
-    group is spread over as many ranges as its size needs.
+    Rows are summed inside ranges of the ordering, and each range is shifted by
+    the totals of the ranges before it. A hot group is spread over as many
+    ranges as its size needs. Rows with a null in ``partition`` form a group.
     """
-    keys = list(partition) + list(order)
-    ranged = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    ranged = _ranged(df, [*partition, *order])
     totals = ranged.groupBy(*partition, "_part").agg(*[F.sum(v).alias(f"_t_{o}") for v, o in values.items()])
-    w_off = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*partition, "_part", *[F.coalesce(F.sum(f"_t_{o}").over(w_off), F.lit(0)).alias(f"_off_{o}")
-                                                   for o in values.values()])
+    before = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(p).alias(f"_g_{p}") for p in partition], F.col("_part").alias("_range"),
+        *[F.coalesce(F.sum(f"_t_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in values.values()])
     local = Window.partitionBy(*partition, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = ranged.select("*", *[F.sum(v).over(local).alias(f"_local_{o}") for v, o in values.items()])
-    joined = summed.join(offsets, [*partition, "_part"])
-    return joined.select(*df.columns, *[(F.col(f"_off_{o}") + F.col(f"_local_{o}")).alias(o) for o in values.values()])
+    same = F.col("_part") == F.col("_range")
+    for p in partition:
+        same = same & F.col(p).eqNullSafe(F.col(f"_g_{p}"))
+    return summed.join(offsets, same).select(
+        *df.columns, *[(F.col(f"_off_{o}") + F.col(f"_local_{o}")).alias(o) for o in values.values()])
 
 
 def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
@@ -68,17 +65,9 @@ def running_sum(df: DataFrame, order: Sequence[str], value: str, out: str,
     return running_sums(df, order, {value: out}, partition)
 
 
-def subtract_keep_duplicates(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` absent from ``b`` (null-safe), duplicates of ``a`` kept."""
-    cond = [a[c].eqNullSafe(b[c]) for c in a.columns]
-    return a.join(b, cond, "left_anti")
-
-
-def cogroup(a: DataFrame, b: DataFrame, key: str, a_val: str, b_val: str) -> DataFrame:
-    """Per key, the sorted value lists of both sides; an absent side gives an empty list."""
-    la = a.groupBy(key).agg(F.sort_array(F.collect_list(a_val)).alias("left"))
-    lb = b.groupBy(key).agg(F.sort_array(F.collect_list(b_val)).alias("right"))
-    empty = F.array().cast("array<string>")
-    return (la.join(lb, key, "full")
-            .select(key, F.coalesce("left", empty.cast(la.schema["left"].dataType)).alias("left"),
-                    F.coalesce("right", empty.cast(lb.schema["right"].dataType)).alias("right")))
+def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
+                partition: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 0, as bigint, in ``order`` within each ``partition`` group; see ``running_sums``."""
+    ones = df.withColumn("_one", F.lit(1).cast("bigint"))
+    return running_sums(ones, order, {"_one": "_upto"}, partition).select(
+        *df.columns, (F.col("_upto") - 1).alias(index_col))
