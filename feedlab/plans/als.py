@@ -1,40 +1,50 @@
 """Matrix-factorization recommendations: explicit alternating least squares on the parsed
-ratings, held-out error, each user's top movies and each movie's top audience.
+ratings, held-out error, each user's top movies, each movie's top audience, and both for
+chosen ids only.
 
 Spark's ALS partitions users and items into blocks and exchanges factor
 blocks between them, so neither the rating matrix nor the factors pass
 through one task; the top-k lists are blockwise products with a bounded
-per-block heap.
+per-block heap. ALS needs 32-bit ids, so users and movies are numbered first
+and results carry the original 64-bit ids.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlab.operators.relational import dense_index
 from feedlab.plans.ratings import keyed_rating_split, ratings_of
 from feedlab.session import fresh_subdir
 
-INT_MAX = 2 ** 31 - 1
 
+class FittedRatings(NamedTuple):
+    """A fitted model with its test error, its training rows and the numbering of users and movies."""
 
-def als_inputs(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(train, test) of (user, movie, rating) with integer ids, split by the keyed rating split.
+    model: ALSModel
+    rmse: float
+    train: DataFrame
+    users: DataFrame
+    movies: DataFrame
 
-    ALS needs 32-bit ids; an id outside that range fails the cast loudly
-    rather than wrapping to another user's id.
-    """
-    split = keyed_rating_split(ratings)
-    ids = split.select(
-        F.when(F.col("user_id").between(0, INT_MAX), F.col("user_id").cast("int"))
-        .otherwise(F.raise_error(F.lit("user id outside the 32-bit range"))).alias("user"),
-        F.when(F.col("movie_id").between(0, INT_MAX), F.col("movie_id").cast("int"))
-        .otherwise(F.raise_error(F.lit("movie id outside the 32-bit range"))).alias("movie"),
-        F.col("rating").cast("float").alias("rating"), "split")
-    return (ids.filter(F.col("split") == "train").drop("split"),
-            ids.filter(F.col("split") == "test").drop("split"))
+
+def numbered(ratings: DataFrame, key: str, number: str) -> DataFrame:
+    """(key, number): distinct ids in order, numbered from 0; more than 2^31 of them fail the cast."""
+    ids = dense_index(ratings.select(key).distinct(), [key], number)
+    return ids.withColumn(number, F.col(number).cast("int"))
+
+
+def als_inputs(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(train, test) of (user, movie, rating) by number, split by the keyed rating split."""
+    rows = (keyed_rating_split(ratings).join(users, "user_id").join(movies, "movie_id")
+            .select("user", "movie", F.col("rating").cast("float").alias("rating"), "split"))
+    return (rows.filter(F.col("split") == "train").drop("split"),
+            rows.filter(F.col("split") == "test").drop("split"))
 
 
 def fit_als(train: DataFrame, rank: int = 10, iterations: int = 5, reg: float = 0.01, seed: int = 42) -> ALSModel:
@@ -48,36 +58,67 @@ def test_rmse(model: ALSModel, test: DataFrame) -> float:
     return RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(scored)
 
 
-def user_recommendations(model: ALSModel, k: int = 10) -> DataFrame:
-    recs = model.recommendForAllUsers(k)
-    return recs.select(F.col("user").cast("bigint").alias("user_id"),
-                       F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.movie").cast("bigint").alias("movie_id"),
+def _listed(recs: DataFrame, fit: FittedRatings, own: str, other: str) -> DataFrame:
+    """Recommendation arrays as rows (own id, rank, other id, predicted), by original ids."""
+    names = {"user": fit.users, "movie": fit.movies}
+    rows = recs.select(own, F.posexplode("recommendations").alias("pos", "r")).select(
+        own, (F.col("pos") + 1).cast("int").alias("rank"), F.col(f"r.{other}").alias(other),
         F.col("r.rating").cast("double").alias("predicted"))
+    return rows.join(names[own], own).join(names[other], other).select(f"{own}_id", "rank", f"{other}_id", "predicted")
 
 
-def item_audiences(model: ALSModel, k: int = 10) -> DataFrame:
-    recs = model.recommendForAllItems(k)
-    return recs.select(F.col("movie").cast("bigint").alias("movie_id"),
-                       F.posexplode("recommendations").alias("pos", "r")).select(
-        "movie_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("r.user").cast("bigint").alias("user_id"),
-        F.col("r.rating").cast("double").alias("predicted"))
+def user_recommendations(fit: FittedRatings, k: int = 10) -> DataFrame:
+    return _listed(fit.model.recommendForAllUsers(k), fit, "user", "movie")
+
+
+def item_audiences(fit: FittedRatings, k: int = 10) -> DataFrame:
+    return _listed(fit.model.recommendForAllItems(k), fit, "movie", "user")
 
 
-def als_job(spark: SparkSession, base: str, save_to: str | None = None):
-    """Fit on the training split, save the model, and return it with the test RMSE."""
-    train, test = als_inputs(ratings_of(spark, base))
+def subset_recommendations(fit: FittedRatings, user_ids: DataFrame, movie_ids: DataFrame, k: int = 10) -> DataFrame:
+    """Top movies of the listed users (user_id) and top users of the listed movies (movie_id).
+
+    Repeated ids count once; ids that were not trained on have no rows.
+    """
+    asked = fit.users.join(user_ids, "user_id", "left_semi"), fit.movies.join(movie_ids, "movie_id", "left_semi")
+    users = _listed(fit.model.recommendForUserSubset(asked[0].select("user"), k), fit, "user", "movie")
+    movies = _listed(fit.model.recommendForItemSubset(asked[1].select("movie"), k), fit, "movie", "user")
+    columns = ["side", "id", "rank", "other_id", "predicted"]
+    return users.select(F.lit("user"), "user_id", "rank", "movie_id", "predicted").toDF(*columns).unionByName(
+        movies.select(F.lit("movie"), "movie_id", "rank", "user_id", "predicted").toDF(*columns))
+
+
+def als_job(ratings: DataFrame, save_to: str | None = None) -> FittedRatings:
+    """Fit on the training split, save the model and the test RMSE, and return both."""
+    spark = ratings.sparkSession
+    folder = save_to or fresh_subdir(spark, "als-model")
+    users, movies = numbered(ratings, "user_id", "user"), numbered(ratings, "movie_id", "movie")
+    train, test = als_inputs(ratings, users, movies)
     train = train.cache()
     model = fit_als(train)
-    model.write().overwrite().save(save_to or fresh_subdir(spark, "als-model"))
-    return model, test_rmse(model, test), train
+    model.write().save(f"{folder}/model")
+    rmse = test_rmse(model, test)
+    spark.createDataFrame([(rmse,)], "test_rmse double").write.parquet(f"{folder}/error")
+    return FittedRatings(model, rmse, train, users, movies)
 
 
 def als_user_recommendations_query(spark: SparkSession, base: str) -> DataFrame:
-    model, _, _ = als_job(spark, base)
-    return user_recommendations(model)
+    fit = als_job(ratings_of(spark, base))
+    fit.train.unpersist()
+    return user_recommendations(fit)
 
 
 def als_item_audiences_query(spark: SparkSession, base: str) -> DataFrame:
-    model, _, _ = als_job(spark, base)
-    return item_audiences(model)
+    fit = als_job(ratings_of(spark, base))
+    fit.train.unpersist()
+    return item_audiences(fit)
+
+
+def als_subset_recommendations_query(spark: SparkSession, base: str) -> DataFrame:
+    """Recommendations for the users and movies of the last 24 hours of ratings."""
+    ratings = ratings_of(spark, base)
+    fit = als_job(ratings)
+    fit.train.unpersist()
+    latest = ratings.agg(F.max("ts").alias("latest"))  # one row
+    recent = ratings.crossJoin(F.broadcast(latest)).filter(F.col("ts") > F.col("latest") - F.expr("INTERVAL 24 HOURS"))
+    return subset_recommendations(fit, recent.select("user_id"), recent.select("movie_id"))
