@@ -19,8 +19,8 @@ from pyspark import keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (FMClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
-from pyspark.ml.feature import (Imputer, MinMaxScaler, OneHotEncoder, QuantileDiscretizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (Imputer, MinMaxScaler, OneHotEncoder, OneHotEncoderModel, QuantileDiscretizer,
+                                StringIndexer, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCol, Param, Params, TypeConverters
 from pyspark.ml.regression import FMRegressor
@@ -160,8 +160,9 @@ def feature_pipeline(variant: str = "plain", with_clicks: bool = True) -> Pipeli
     tail = {"plain": ["user_vec", "item_vec"], "cosine": ["cosine"], "product": ["product"]}[variant]
     counters = (["clicks"] if with_clicks else []) + ["impressions", "new_user"]
     return Pipeline(stages=[
+        # The indexer puts unseen levels last; dropping that slot leaves one per level and zeros for the unseen.
         StringIndexer(inputCol="content_type", outputCol="ct_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCol="ct_idx", outputCol="ct_vec", dropLast=False, handleInvalid="keep"),
+        OneHotEncoder(inputCol="ct_idx", outputCol="ct_vec", dropLast=True),
         QuantileDiscretizer(inputCol="item_ctr", outputCol="ctr_bin", numBuckets=100, handleInvalid="keep"),
         VectorAssembler(inputCols=["ct_vec", "ctr_bin", *counters, *tail], outputCol="raw"),
         MinMaxScaler(inputCol="raw", outputCol="features"),
@@ -202,7 +203,8 @@ def gbt_lr_pipeline(trees: int = 10, depth: int = 5, step: float = 0.1, lr_iters
                       seed=seed, leafCol="leaf", predictionCol="gbt_prediction")
         .setProbabilityCol("gbt_probability").setRawPredictionCol("gbt_raw"),
         LeafColumns(inputCol="leaf", trees=trees, prefix="leaf_"),
-        OneHotEncoder(inputCols=leaf_cols, outputCols=[f"{c}_vec" for c in leaf_cols], dropLast=False,
+        # One slot per leaf; "keep" would add one for invalid values, which dropLast takes away again.
+        OneHotEncoder(inputCols=leaf_cols, outputCols=[f"{c}_vec" for c in leaf_cols], dropLast=True,
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["features", *[f"{c}_vec" for c in leaf_cols]], outputCol="gbt_lr_features"),
         LogisticRegression(labelCol="y", featuresCol="gbt_lr_features", maxIter=lr_iters, regParam=reg,
@@ -267,7 +269,7 @@ def leaf_rules(model: PipelineModel, train: DataFrame) -> DataFrame:
     leaves = done.join(is_leaf, ["tree", "id"]).withColumn(
         "leaf", F.dense_rank().over(Window.partitionBy("tree").orderBy("id")) - 1)
     n_features = model.transform(train.limit(1)).first()["features"].size
-    sizes = [int(t.numNodes + 1) // 2 for t in gbt.trees]
+    sizes = next(s for s in reversed(model.stages) if isinstance(s, OneHotEncoderModel)).categorySizes
     offsets = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(int) + n_features
     coef = lr.coefficients.toArray()
     weights = spark.createDataFrame(

@@ -45,6 +45,11 @@ def test_gbt_lr_rules_and_saved_models(spark, split, tmp_path):
         mine = sorted((r for r in rules if r.tree == tree), key=lambda r: r.leaf)
         assert [r.leaf for r in mine] == list(range(len(mine)))
         assert sum(r.train_rows for r in mine) == n_train
+    # The weights, tree by tree, are the logistic coefficients behind those of the click features.
+    coefficients = model.stages[-1].coefficients.toArray().tolist()
+    assert [r.weight for r in sorted(rules, key=lambda r: (r.tree, r.leaf))] == coefficients[-len(rules):]
+    levels = train.select("content_type").dropna().distinct().count()
+    assert len(coefficients) - len(rules) == levels + 5  # CTR bin, clicks, impressions, new-user flag, cosine
     C.save_click_model(model, str(tmp_path / "gbt_lr"))
     reloaded = C.load_click_model(str(tmp_path / "gbt_lr"), "gbt_lr")
     live = {(r.user_id, r.item_id, r.timestamp): r.probability for r in scored.collect()}
