@@ -147,10 +147,9 @@ class Encoder:
         last, total = np.cumsum(many), np.concatenate([[0], np.cumsum(self.width[flat], dtype=np.int64)])
         ends = total[1:] - np.repeat(total[last - many], many) - 1
         # Without a map and with every character in a piece, ends are sums of the pieces' widths.
-        plain = self.free * (total[last] - total[last - many] - 1)
-        for j, source in enumerate(sources):
-            if many[j] and (not self.free or plain[j] != len(source.encode())):
-                ends[last[j] - many[j]:last[j]] = self._projected(source, ids[j])
+        other = total[last] - total[last - many] - 1 != _lengths(pa.array(sources, pa.string()))
+        for j in np.flatnonzero((many > 0) & (other | (not self.free))).tolist():
+            ends[last[j] - many[j]:last[j]] = self._projected(sources[j], ids[j])
         return flat, ends.astype(np.int32), many
 
     def _segmented(self, parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -164,7 +163,7 @@ class Encoder:
             ids, ends = np.insert(ids, where, self.model.piece_to_id(MARK)), np.insert(ends, where, 0)
             many[j] = 1
         first = np.cumsum(many) - many
-        size = np.fromiter((len(s.encode()) + 1 for s in segments), np.int64, len(segments))[at]
+        size = (_lengths(coded.dictionary) + 1)[at]
         first, many = first[at], many[at]
         total = np.cumsum(many)
         take = np.repeat(first - (total - many), many) + np.arange(total[-1] if len(total) else 0)
@@ -204,6 +203,11 @@ def _cut(ids: np.ndarray, ends: np.ndarray, many: np.ndarray) -> list[tuple[np.n
     return list(zip(np.split(ids, at), np.split(ends, at)))
 
 
+def _lengths(texts: pa.Array) -> np.ndarray:
+    """Bytes of each text."""
+    return pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def in_blocks(texts: pa.Array, most: int = 8 << 20):
     """Slices of at most ``most`` bytes of text, or one text where that is longer; nulls become empty."""
     texts = pc.fill_null(texts.cast(pa.string()), "")
@@ -262,8 +266,9 @@ def decode(ids: Column | str, model: str) -> Column:
     """The text that the model's own decoder gives for an array of ids; null ids give an empty text."""
     @F.arrow_udf(StringType())
     def run(rows: pa.Array) -> pa.Array:
-        coder = encoder(model).model
-        return pa.array([coder.decode(r.as_py() or []) for r in rows], pa.string())
+        coder, flat = encoder(model).model, rows.flatten().to_numpy(zero_copy_only=False)
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]).tolist()
+        return pa.array([coder.decode(flat[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return run(ids)
 
