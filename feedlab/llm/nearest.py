@@ -7,8 +7,9 @@ found. Each round looks up the next ring of substrings for the queries that are
 still open; a query closes when the distance of its k-th neighbour so far is
 covered. Candidates farther than that neighbour are dropped inside the join.
 
-Substrings have about log2 of the number of codes as bits, so that a bucket
-holds few codes at any size. Equal codes are one entry of the index that carries
+Substrings have about three bits fewer than log2 of the number of codes, so that
+a bucket holds about eight codes at any size: wider ones need many more lookups,
+narrower ones find many more candidates. Equal codes are one entry of the index that carries
 its k smallest ids, so no bucket grows with the copies of a vector. Ties at equal
 distance go to the smaller id.
 
@@ -28,6 +29,7 @@ from feedlab.session import fresh_subdir
 from feedlab.sources.tables import load
 
 BITS = 64
+BUCKET_BITS = 3  # log2 of the codes that a bucket holds on average
 
 
 def sign_codes(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -64,7 +66,7 @@ def nearest(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     entries.write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
     size = entries.count()
-    tables = max(2, min(8, round(BITS / max(8.0, math.log2(max(size, 2))))))
+    tables = max(2, min(8, round(BITS / max(8.0, math.log2(max(size, 2)) - BUCKET_BITS))))
     widths = [BITS // tables + (i < BITS % tables) for i in range(tables)]
     index = entries.select("code", "ids", F.explode(_substrings(F.col("code"), widths)).alias("s")).select("code", "ids", "s.*")
     asked = queries.select("code").distinct()
