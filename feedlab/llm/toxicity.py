@@ -119,13 +119,16 @@ def word_scores(labelled: DataFrame, text: str, label: str) -> tuple[dict[str, f
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicModel:
     """Learn from documents with 0/1 labels.
 
-    Word counts cover every labelled document; the curve is fitted to at most
-    ``MOST_FITTED`` of them, chosen by a hash of the key.
+    Word counts cover every labelled document; the curve is fitted to about
+    ``MOST_FITTED`` of them at most, chosen by a hash of key and text.
     """
     labelled = labelled.filter(F.col(label).isin(0, 1))
     scores, drift = word_scores(labelled, text, label)
     model = ToxicModel(scores, drift)
-    sample = labelled.orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(MOST_FITTED)
+    # A share by hash: no text has to move for the choice.
+    parts = 1 << 30
+    taken = parts * min(1.0, MOST_FITTED / max(labelled.count(), 1))
+    sample = labelled.filter(F.pmod(F.xxhash64(F.col(key).cast("string"), text), F.lit(parts)) < taken)
     rows = sample.select(label, _segments(model)(F.col(text)).alias("s")).select(
         label, F.coalesce(F.array_max("s.score"), F.lit(0.0)).alias("best"),
         F.coalesce(F.array_max("s.end"), F.lit(0)).alias("n")).toPandas()
