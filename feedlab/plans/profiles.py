@@ -1,7 +1,7 @@
 """User profiles: the profile table, its JSON message stream, and the profile cell table.
 
 Message parsing is declared (no schema inference): a message is valid when it
-is a JSON object whose ``uid`` is an integer or a string of digits. Window and
+is one JSON object whose ``uid`` is an integer or a string of digits. Window and
 running-count reports over the stream are written once as DataFrame
 transformations; they run on a batch read of the topic here and on a
 ``readStream`` in ``feedlab.streaming``.
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlab.functions.columns import DIGITS
+from feedlab.functions.columns import DIGITS, INT_TEXT
 from feedlab.operators import cells as C
 from feedlab.operators.relational import dense_index, running_sum
 from feedlab.session import fresh_subdir
@@ -31,6 +31,7 @@ PROFILE_SCHEMA = T.StructType([
 PROFILE_FIELDS = [f.name for f in PROFILE_SCHEMA.fields]
 # Every field read as text first, then converted, so a quoted number such as "59" still parses.
 MESSAGE_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PROFILE_FIELDS])
+ENVELOPE_SCHEMA = T.StructType([T.StructField("m", T.ArrayType(MESSAGE_TEXT_SCHEMA)), T.StructField("end", T.IntegerType())])
 MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "ts"]
 
 
@@ -38,8 +39,15 @@ MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "ts"]
 
 def tag_messages(messages: DataFrame) -> DataFrame:
     """Messages with their text fields parsed and a validity flag."""
-    obj = F.when(F.col("value").rlike(r"^\s*\{"), F.from_json(F.col("value"), MESSAGE_TEXT_SCHEMA))
-    uid_ok = obj["uid"].rlike(DIGITS) & obj["uid"].try_cast("bigint").isNotNull()
+    # The parser ignores what follows the object it reads. Inside an envelope, other text
+    # breaks the array or hides the field after it, and a second object makes it longer.
+    envelope = F.from_json(F.concat(F.lit('{"m":['), "value", F.lit('],"end":1}')), ENVELOPE_SCHEMA)
+    parsed = F.when(F.col("value").rlike(r"^\s*\{"), envelope)
+    obj = F.when((parsed["end"] == 1) & (F.size(parsed["m"]) == 1), F.get(parsed["m"], F.lit(0)))
+    # A negative uid must be a number; as text only digits count.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.uid", "variant"))
+    uid_ok = F.when(obj["uid"].startswith("-"), obj["uid"].rlike(INT_TEXT) & (kind == "BIGINT")).otherwise(obj["uid"].rlike(DIGITS))
+    uid_ok &= obj["uid"].try_cast("bigint").isNotNull()
     return messages.select("*", obj.alias("m"), F.coalesce(uid_ok, F.lit(False)).alias("valid"))
 
 

@@ -22,7 +22,7 @@ VALID_MESSAGES_SQL = f"""
 SELECT kafka_partition, kafka_offset, ts, {", ".join(_field(f) for f in PROFILE_FIELDS)} FROM (
   SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS j FROM profile_messages)
 WHERE j IS NOT NULL AND json_type(j, '$.uid') IN ('UBIGINT', 'BIGINT', 'VARCHAR')
-  AND regexp_full_match(json_extract_string(j, '$.uid'), '[0-9]+')
+  AND (json_type(j, '$.uid') <> 'VARCHAR' OR regexp_full_match(json_extract_string(j, '$.uid'), '[0-9]+'))
   AND TRY_CAST(json_extract_string(j, '$.uid') AS BIGINT) IS NOT NULL
 """
 

@@ -87,3 +87,13 @@ def test_stream_upsert_survives_restart(spark, odd_dir):
     assert len(os.listdir(f"{work}/t/cells")) >= 3
     got = S.current_cells(spark, M.cells_of(spark, odd_dir), f"{work}/t")
     assert_same(got, odd_dir, Q.STREAM_UPSERT_SQL)
+
+
+def test_a_message_is_one_object(spark):
+    # Made-up messages, some of them broken on purpose.
+    good = ['{"uid":1}', ' {"uid":"2","age":"59"} ', '{"uid":-5}', '{"uid":7,"city":"a ] } b"}']
+    bad = ['{"uid":1} xyz', '{"uid":1}{"uid":2}', '{"uid":1},{"uid":2}', '{"uid":1}]', '{"uid":1}}', '{"uid":1}]} x', '{"uid":"-5"}',
+           '{"uid":"7\\n"}', '{"uid":1.5}', '[{"uid":1}]', '{"uid":', "", None, '{"age":3}', '{"uid":99999999999999999999}']
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(good + bad)], "i int, value string")
+    valid = {r.i: r.m.uid for r in M.tag_messages(rows).filter("valid").collect()}
+    assert valid == {0: "1", 1: "2", 2: "-5", 3: "7"}
