@@ -7,7 +7,9 @@
 2. Nodes that share a band key are candidates. Each key names its smallest node
    as hub and pairs it with the others, so a key with n nodes gives n - 1 pairs,
    not n squared. The packed bits estimate the similarity of each pair, corrected
-   for minima that agree by chance, and drop pairs far below the threshold.
+   for minima that agree by chance, and drop pairs far below the threshold. A node
+   dropped so may still be close to others that share the key: the packed bits
+   compare it with each of them, and every group found gets a hub of its own.
 3. Hubs and their nodes meet in blocks of bounded size with their whole sets. A
    block computes every intersection exactly and returns links that span each
    group of similar sets, at most one per node.
@@ -111,6 +113,28 @@ def similarity_estimate(a, b):
     return 1 - total / MINIMA / 0.75
 
 
+def groups_apart(bits: np.ndarray, apart: np.ndarray) -> list[tuple[int, int]]:
+    """(first, other) for each group of packed minima (rows of ``bits``) that look similar.
+
+    Only pairs with a row marked in ``apart`` count.
+    """
+    found, left = [], np.arange(len(bits))
+    odd, most = np.uint64(0x5555555555555555), (1 - FAR) * 0.75 * MINIMA
+    for first in np.flatnonzero(apart).tolist():
+        if first not in left:
+            continue
+        left, queue = left[left != first], [first]
+        while queue and len(left):
+            i = queue.pop()
+            x = bits[left] ^ bits[i]
+            differing = np.bitwise_count((x | (x >> np.uint64(1))) & odd).sum(axis=1)
+            near = (differing <= most) & (apart[left] | apart[i])
+            found += [(first, j) for j in left[near].tolist()]
+            queue += left[near].tolist()
+            left = left[~near]
+    return found
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links between similar sets that connect each group of them; every pair is compared exactly."""
     sizes = np.array([len(s) for s in sets])
@@ -152,6 +176,32 @@ def _linked(members: DataFrame, sets: DataFrame, keys: list[str], percent: int)
     return members.join(sets, "node").groupBy(*keys).applyInArrow(run, "a binary, b binary")
 
 
+def _meeting(members: DataFrame, keys: list[str], block: int) -> DataFrame:
+    """``members`` (keys, node, outside, ...) dealt to blocks (i, j), where each node outside meets all others of its key."""
+    counts = members.groupBy(*keys).agg(F.ceil(F.count_if("outside") / block).cast("int").alias("rows"),
+                                        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("columns"))
+    sized = members.join(counts.filter("rows > 0"), keys)
+
+    def dealt(frame, count, own_name, other, other_name):
+        return frame.withColumns({own_name: F.pmod(F.xxhash64("node", F.lit(1)), count).cast("int"),
+                                  other_name: F.explode(F.sequence(F.lit(0), F.col(other) - 1))})
+    return dealt(sized.filter("outside"), "rows", "i", "columns", "j").unionByName(
+        dealt(sized, "columns", "j", "rows", "i")).drop("rows", "columns").distinct()
+
+
+def _pairs_apart(members: DataFrame) -> DataFrame:
+    """(hub, node) for groups of ``members`` (band, node, outside, bits) that their band's own hub does not bring together."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_pylist()
+        bits = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        found = groups_apart(bits, table.column("outside").to_numpy())
+        return pa.table({"hub": pa.array([nodes[i] for i, _ in found], pa.binary()),
+                         "node": pa.array([nodes[j] for _, j in found], pa.binary())})
+
+    # Packed bits are small, so a block takes more of them than of whole sets.
+    return _meeting(members, ["band"], 8 * BLOCK).groupBy("band", "i", "j").applyInArrow(run, "hub binary, node binary")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id, kept) of each row of ``docs``.
 
@@ -172,11 +222,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.any_value("bits").alias("bits")), "nodes")
     keys = nodes.select("node", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("many")).filter("many > 1")
-    pairs = keys.join(hubs, "band").filter(F.col("node") != F.col("hub")).select("hub", "node").distinct()
+    pairs = keys.join(hubs, "band").filter(F.col("node") != F.col("hub")).groupBy("hub", "node").agg(
+        F.collect_list(F.when(F.col("many") > 2, F.col("band"))).alias("bands"))
     bits = nodes.select("node", "bits")
-    near = (pairs.join(bits, "node").join(bits.select(F.col("node").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
-            .filter(similarity_estimate(F.col("bits"), F.col("hub_bits")) >= FAR).select("hub", "node"))
-    near = stored(near, "pairs")
+    rated = (pairs.join(bits, "node").join(bits.select(F.col("node").alias("hub"), F.col("bits").alias("hub_bits")), "hub")
+             .withColumn("outside", similarity_estimate(F.col("bits"), F.col("hub_bits")) < FAR)
+             .filter(~F.col("outside") | (F.size("bands") > 0)).select("hub", "node", "outside", "bands"))
+    rated = stored(rated, "rated")
+    near = rated.filter("not outside").select("hub", "node")
+    # Nodes unlike their hub meet the others that share the key with it.
+    shared = rated.select("node", "outside", F.explode("bands").alias("band"))
+    apart = shared.join(shared.filter("outside").select("band").distinct(), "band", "left_semi").join(bits, "node")
+    near = stored(near.unionByName(_pairs_apart(apart)).distinct(), "pairs")
     # Whole sets, of candidates only: from the text of one copy each.
     wanted = near.select("node").unionByName(near.select(F.col("hub").alias("node"))).distinct()
     wanted = stored(wanted.join(nodes.select("node", "id"), "node").select("id", F.col("node").alias("wanted")), "candidates")
@@ -196,16 +253,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         "root", F.coalesce("root", "node"))
     largest = wide.groupBy("hub", "root").count().groupBy("hub").agg(
         F.max_by("root", F.struct("count", "root")).alias("main"), (F.sum("count") - F.max("count")).alias("others"))
-    mixed = stored(wide.join(largest.filter("others > 0"), "hub").withColumns({
-        "rows": F.ceil(F.col("others") / BLOCK).cast("int"),
-        "outside": F.col("root") != F.col("main")}), "mixed")
+    mixed = stored(wide.join(largest.filter("others > 0"), "hub").select(
+        "hub", "node", (F.col("root") != F.col("main")).alias("outside")), "mixed")
     if not mixed.isEmpty():
-        def dealt(frame, count, own_name, other, other_name):
-            return frame.select("hub", "node", F.pmod(F.xxhash64("node", F.lit(1)), count).cast("int").alias(own_name),
-                                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other_name))
-        outside = dealt(mixed.filter("outside"), "rows", "i", "blocks", "j")
-        every = dealt(mixed, "blocks", "j", "rows", "i")
-        meeting = outside.unionByName(every).distinct()
+        meeting = _meeting(mixed, ["hub"], BLOCK).select("hub", "i", "j", "node").distinct()
         joined = components(links.unionByName(_linked(meeting, sets, ["hub", "i", "j"], percent)))
 
     named = nodes.select("node", "id", "copies").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -213,6 +213,36 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert near_duplicates.near_duplicates(frame.limit(0)).count() == 0
 
 
+def hubs_unlike(a: str, b: str) -> list[str]:
+    """For each band key that two texts share, a short text with that key and a smaller digest."""
+    (first, _, keys, _), (second, _, others, _) = (near_duplicates.sketch(near_duplicates.shingles(t)) for t in (a, b))
+    words, rng, found = a.split(), random.Random(8), []
+    windows = [" ".join(words[i:i + 5]) for i in range(len(words) - 4)]
+    hashes = np.concatenate([near_duplicates.shingles(w) for w in windows])
+    for band in np.flatnonzero(keys == others).tolist():
+        least = [int(((hashes ^ near_duplicates._SHIFTS[k]) * near_duplicates._FACTORS[k]).argmin())
+                 for k in range(4 * band, 4 * band + 4)]
+        while True:
+            text = " ".join(f"{windows[i]} x{rng.random()}" for i in rng.sample(least, 4))
+            digest, _, own, _ = near_duplicates.sketch(near_duplicates.shingles(text))
+            if own[band] == keys[band] and digest < min(first, second):
+                found.append(text)
+                break
+    return found
+
+
+@pytest.mark.parametrize("block", [512, 1])
+def test_near_duplicates_behind_an_unlike_hub(spark, monkeypatch, block):
+    """Two near copies are found though the smallest node of every key they share is unlike both."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    words = prose(21, 90).split()
+    a, b = " ".join(words), " ".join(words[:-1] + ["other"])
+    texts = dict(enumerate([a, b, *hubs_unlike(a, b)]))
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert got == exact_groups(texts, 80) and got[1] == 0
+
+
 def test_one_of_each_stays(docs):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
