@@ -1,13 +1,16 @@
 """Main text of web pages, through the template that pages of one host share.
 
-A token is a container element with its path, such as ``html>body>div.content``.
-Its occurrence vector says how often it stands on each page of a host. Tokens
-with equal vectors form an equivalence class; the class of ``body``, whose
-members stand exactly once on the same pages, is the skeleton of the template,
-and its members nest by their paths. The text between skeleton tokens fills the
-template's slots. The slot that holds the article is chosen once for a host: an
-``article`` or ``main`` element of the skeleton, else the innermost element with
-nine tenths of the text outside menus, adverts and the like.
+A token is a container element with its path, such as ``html>body>div.content``,
+or a block of text at its path. Its occurrence vector says how often it stands on
+each page of a host. Tokens with equal vectors form an equivalence class; the class
+of ``body``, whose members stand exactly once on the same pages, is the skeleton of
+the template, and its members nest by their paths. Its texts are notices and labels
+of the site and are left out, if at least three different pages show them.
+
+The slot that holds the article is chosen once for a host: an ``article`` or
+``main`` element of the skeleton, else the innermost element with nine tenths of the text that
+is neither the template's nor in menus, adverts and the like. Names such as
+``sidebar`` exclude an element inside the slot, never one that holds the slot.
 
 Vectors are never built. Each page adds a hash of itself times the count, and
 equal sums mean equal vectors, so a host of any size is summed up in parts.
@@ -16,7 +19,8 @@ From the chosen slot come all blocks of text but those in menus, headers,
 footers, sidebars, notices, adverts, forms, comments and scripts; headings inside
 a header stay. Character references are decoded, white space in a block becomes
 one space, and blocks are joined by line breaks. A page without the host's slot
-uses the slot that its own markup suggests. Null and empty pages give empty text;
+uses the slot that its own markup suggests, and one with nothing but template text
+keeps that. Null and empty pages give empty text;
 repeated rows give equal texts, and a null address counts as one host.
 """
 
@@ -26,6 +30,7 @@ import html
 import re
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -52,15 +57,18 @@ AROUND_WORDS = frozenset(
     "newsletter subscribe comment comments respond disqus share sharing social menu nav navbar navigation breadcrumb "
     "breadcrumbs header footer popup modal related widget login signup search complementary contentinfo".split())
 COMMENT_WORDS = frozenset("comment comments respond disqus".split())
-SLOTS = ArrayType(StructType().add("path", StringType()).add("count", LongType()).add("chars", LongType()))
+# Ends of path steps: what surrounds an article, and comments.
+MARKED, COMMENTS = "!", "!!"
+SLOTS = ArrayType(StructType().add("path", StringType()).add("mark", LongType()).add("count", LongType()).add("chars", LongType()))
+TEMPLATE = StructType().add("slot", StringType()).add("texts", ArrayType(LongType()))
 
 
 def blocks_of(page: str | None):
-    """(path of containers, text) of each block of a page outside what surrounds the article."""
+    """(path of containers, text) of each block of a page, and (path, None) where a container starts."""
     page = page or ""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, whether it surrounds the article
+    stack: list[tuple[str, str]] = []  # tag, path
     parts: list[str] = []
-    at, heading, path, around = 0, False, "", False
+    at, path = 0, ""
 
     def flush():
         text = " ".join(html.unescape("".join(parts)).split())
@@ -69,8 +77,7 @@ def blocks_of(page: str | None):
 
     while True:
         m = TAG.search(page, at)
-        if not around or heading:
-            parts.append(page[at:m.start() if m else len(page)])
+        parts.append(page[at:m.start() if m else len(page)])
         if not m:
             break
         at, name = m.end(), (m.group(2) or "").lower()
@@ -90,10 +97,11 @@ def blocks_of(page: str | None):
             at = end.end() if end else len(page)
         elif name in HEADINGS:
             # A header's headings belong to the article if the header stands inside one.
-            heading = not closing and around and stack[-1][0] == "header" and "article" in path
+            inside = stack and stack[-1][0] == "header" and "article" in stack[-1][1]
+            path = stack[-1][1].rpartition(">")[0] if inside and not closing else stack[-1][1] if stack else ""
         elif name in CONTAINERS or name in AROUND:
             if closing:
-                if any(t == name for t, _, _ in stack):
+                if any(t == name for t, _ in stack):
                     while stack.pop()[0] != name:
                         pass
             else:
@@ -102,78 +110,116 @@ def blocks_of(page: str | None):
                 plain = {w.lower() for w in names}
                 marks = COMMENT_WORDS if name in ("html", "body", "main", "article") else AROUND_WORDS
                 label = ".".join([name, *sorted({v.strip("\"'").split(" ")[0] for v in words if not re.search(r"\d", v)})])
-                stack.append((name, f"{path}>{label}" if path else label,
-                              around or name in AROUND or bool(plain & marks)))
-            path, around, heading = (stack[-1][1], stack[-1][2], False) if stack else ("", False, False)
+                label = label.replace(">", "").rstrip("!") + (
+                    COMMENTS if plain & COMMENT_WORDS else MARKED if name in AROUND or plain & marks else "")
+                stack.append((name, f"{stack[-1][1]}>{label}" if stack else label))
+            path = stack[-1][1] if stack else ""
             if not closing:
                 yield path, None
     if text := flush():
         yield path, text
 
 
-def slots_of(page: str | None) -> dict[str, tuple[int, int]]:
-    """Times that each container path occurs in a page, and the characters of text inside it."""
-    found: dict[str, list[int]] = {}
-    for path, text in blocks_of(page):
-        if text is None:
-            found.setdefault(path, [0, 0])[0] += 1
-        else:
-            while path:
-                found.setdefault(path, [0, 0])[1] += len(text)
-                path = path.rpartition(">")[0]
-    return {p: (n, c) for p, (n, c) in found.items()}
+def holders(path: str):
+    """The containers that a text at ``path`` counts for: up to the first that surrounds articles."""
+    while path:
+        yield path
+        path = "" if path.endswith(MARKED) else path.rpartition(">")[0]
+
+
+def text_mark(path: str, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}") >> 1
 
 
-def article_slot(slots: list[tuple[str, int]]) -> str:
-    """Path of the article among skeleton paths with the characters of text that each holds."""
-    named = [(c, -p.count(">"), p) for p, c in slots if re.match(r"(article|main)\b", p.rpartition(">")[2]) and c]
+def slots_of(blocks: list[tuple[str, str | None]]) -> dict[tuple[str, int | None], list[int]]:
+    """Times that each container (path, None) and text (path, mark) occurs in a page, and its characters."""
+    found: dict[tuple[str, int | None], list[int]] = {}
+    for path, text in blocks:
+        if text is None:
+            found.setdefault((path, None), [0, 0])[0] += 1
+            continue
+        token = found.setdefault((path, text_mark(path, text)), [0, 0])
+        token[0] += 1
+        token[1] += len(text)
+        for holder in holders(path):
+            found.setdefault((holder, None), [0, 0])[1] += len(text)
+    return found
+
+
+def article_slot(slots: list[tuple[str, int | None, int]]) -> str:
+    """Path of the article among skeleton tokens (path, mark, characters); texts among them are the template's."""
+    chars = {p: c for p, mark, c in slots if mark is None}
+    for path, mark, c in slots:
+        for holder in holders(path) if mark is not None else ():
+            if holder in chars:
+                chars[holder] -= c
+    left = {p: c for p, c in chars.items() if c > 0 and COMMENTS not in p}
+    if not left:
+        return ""
+    named = [(MARKED not in p, c, -p.count(">"), p) for p, c in left.items() if re.match(r"(article|main)\b", p.rpartition(">")[2])]
     if named:
-        return max(named)[2]
-    most = max((c for _, c in slots), default=0)
-    return max(((p.count(">"), c, p) for p, c in slots if c >= 0.9 * most and c), default=(0, 0, ""))[2]
+        return max(named)[3]
+    # The innermost element with nine tenths of the text of the part that has most.
+    most = max(left.values())
+    return max((p.count(">"), p) for p, c in left.items() if c >= 0.9 * most)[1]
 
 
-def main_text(page: str | None, slot: str | None) -> str:
+def main_text(page: str | None, slot: str | None, template: list[int] | None = None) -> str:
     """Text of the blocks in ``slot``, or in the page's own best slot if it has no such element."""
-    found, inside = list(blocks_of(page)), []
-    for own in range(2):
-        inside = [t for p, t in found if t and (not slot or p == slot or p.startswith(f"{slot}>"))]
-        if inside or own:
-            break
-        slot = article_slot([(p, c) for p, (n, c) in slots_of(page).items() if n == 1])
-    return "\n".join(inside)
+    found, known = list(blocks_of(page)), set(template or ())
+    texts = [(p, t) for p, t in found if t]
+
+    def inside(slot, known):
+        start = f"{slot}>" if slot else ""
+        return [t for p, t in texts if (p == slot or p.startswith(start) and MARKED not in p[len(start):])
+                and not (known and text_mark(p, t) in known)]
+
+    if slot and (kept := inside(slot, known)):
+        return "\n".join(kept)
+    own = article_slot([(p, None, c) for (p, mark), (n, c) in slots_of(
+        [(p, t) for p, t in found if t is None or text_mark(p, t) not in known]).items() if n == 1 and mark is None])
+    return "\n".join(inside(own, known) or inside(slot or own, set()) or inside(own, set()))
 
 
 @F.arrow_udf(SLOTS)
 def _slots(pages: pa.Array) -> pa.Array:
-    kind = pa.struct([("path", pa.string()), ("count", pa.int64()), ("chars", pa.int64())])
-    return pa.array([[{"path": p, "count": n, "chars": c} for p, (n, c) in slots_of(x.as_py()).items()] for x in pages],
-                    pa.list_(kind))
+    kind = pa.struct([("path", pa.string()), ("mark", pa.int64()), ("count", pa.int64()), ("chars", pa.int64())])
+    return pa.array([[{"path": p, "mark": mark, "count": n, "chars": c}
+                      for (p, mark), (n, c) in slots_of(blocks_of(x.as_py())).items()] for x in pages], pa.list_(kind))
 
 
-@F.arrow_udf(StringType())
+@F.arrow_udf(TEMPLATE)
 def _choice(slots: pa.Array) -> pa.Array:
-    return pa.array([article_slot([(s["path"], s["chars"]) for s in x.as_py() or []]) for x in slots], pa.string())
+    rows = []
+    for x in slots:
+        tokens = [(s["path"], s["mark"], s["chars"]) for s in x.as_py() or []]
+        rows.append({"slot": article_slot(tokens), "texts": [mark for _, mark, _ in tokens if mark is not None]})
+    return pa.array(rows, pa.struct([("slot", pa.string()), ("texts", pa.list_(pa.int64()))]))
 
 
 @F.arrow_udf(StringType())
-def _texts(pages: pa.Array, slots: pa.Array) -> pa.Array:
-    return pa.array([main_text(p.as_py(), s.as_py()) for p, s in zip(pages, slots)], pa.string())
+def _texts(pages: pa.Array, slots: pa.Array, templates: pa.Array) -> pa.Array:
+    return pa.array([main_text(p.as_py(), s.as_py(), t.as_py()) for p, s, t in zip(pages, slots, templates)], pa.string())
 
 
 def host_slots(pages: DataFrame, page: str = "html", url: str = "url") -> DataFrame:
-    """(host, slot): where the pages of each host keep their article."""
-    tokens = pages.select(_host(url).alias("host"), F.xxhash64(url, page).alias("page"), F.explode(_slots(page)).alias("s"))
+    """(host, slot, texts): where the pages of each host keep their article, and marks of the template's texts."""
+    tokens = pages.select(_host(url).alias("host"), F.xxhash64(url, page).alias("page"),
+                          F.pmod(F.xxhash64(page), F.lit(64)).cast("int").alias("content"), F.explode(_slots(page)).alias("s"))
     # Sums wrap around in 32 of 64 bits, so that no sum overflows below four billion pages.
     vector = F.sum(F.shiftrightunsigned("page", 32) * F.col("s.count"))
-    summed = tokens.groupBy("host", "s.path").agg(
+    # Three bits set mean three different pages at least; copies of one page set one bit.
+    contents = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("content"))))
+    summed = tokens.groupBy("host", "s.path", "s.mark").agg(
+        contents.alias("contents"),
         vector.alias("vector"), F.sum("s.count").alias("count"), F.count(F.lit(1)).alias("pages"), F.sum("s.chars").alias("chars"))
-    root = summed.filter(F.col("path").rlike(r"^(html[^>]*>)?body[^>]*$")).groupBy("host").agg(
+    root = summed.filter(F.col("mark").isNull() & F.col("path").rlike(r"^(html[^>]*>)?body[^>]*$")).groupBy("host").agg(
         F.max_by("vector", F.struct("pages", "path")).alias("body"))
-    skeleton = summed.filter(F.col("count") == F.col("pages")).join(root, "host").filter(F.col("vector") == F.col("body"))
-    # A skeleton has as many tokens as one page has containers at most.
-    return skeleton.groupBy("host").agg(F.collect_list(F.struct("path", "chars")).alias("slots")).select(
-        "host", _choice("slots").alias("slot"))
+    skeleton = summed.filter(F.col("count") == F.col("pages")).join(root, "host").filter(
+        (F.col("vector") == F.col("body")) & (F.col("mark").isNull() | (F.col("contents") >= 3)))
+    # A skeleton has as many tokens as one page at most.
+    return skeleton.groupBy("host").agg(F.collect_list(F.struct("path", "mark", "chars")).alias("slots")).select(
+        "host", _choice("slots").alias("t")).select("host", "t.*")
 
 
 def _host(url: str):
@@ -184,11 +230,11 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url", out: str = "
     """``pages`` with the main text of each in ``out``."""
     spark = pages.sparkSession
     path = fresh_subdir(spark, "templates")
-    host_slots(pages, page, url).select(F.col("host").alias("_host"), F.col("slot").alias("_slot")).write.parquet(path)
+    host_slots(pages, page, url).select(F.col("host").alias("_host"), F.col("slot").alias("_slot"), F.col("texts").alias("_template")).write.parquet(path)
     # Stored first, so that Spark knows its size and broadcasts it only if it is small.
     template = spark.read.parquet(path)
     joined = pages.withColumn("_at", _host(url)).join(template, F.col("_at") == F.col("_host"), "left")
-    return joined.withColumn(out, _texts(F.col(page), F.col("_slot"))).drop("_at", "_host", "_slot")
+    return joined.withColumn(out, _texts(F.col(page), F.col("_slot"), F.col("_template"))).drop("_at", "_host", "_slot", "_template")
 
 
 def page_text_query(spark: SparkSession, base: str) -> DataFrame:

@@ -269,6 +269,15 @@ def test_page_text(spark):
     assert html_text.extract(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form>", "</form>"), ("<div class='site has-sidebar'>", "</div>"), ("<form><article>", "</article></form>")])
+def test_page_text_in_a_wrapper_and_with_repeated_notices(spark, start, end):
+    """A wrapper's name does not hide the article, and texts that every page repeats are left out."""
+    rows = [(f"https://h/{i}", page(f"{start}<div><p>We moved house</p></div><div><p>{prose(i, 40)}</p></div>{end}")) for i in range(40)]
+    got = html_text.extract(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url: r.text for r in got} == {f"https://h/{i}": prose(i, 40) for i in range(40)}
+
+
 def test_targets_are_capped_and_add_up():
     assert mixing.target_words([100, 100, 100], [1, 2, 3]) == [50.0, 100.0, 150.0]
     targets = mixing.target_words([1000, 10, 10, 0], [1, 2, 3, 1])
