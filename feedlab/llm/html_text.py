@@ -8,7 +8,7 @@ the template, and its members nest by their paths. Its texts are notices and lab
 of the site and are left out, if at least three different pages show them.
 
 The slot that holds the article is chosen once for a host: an ``article`` or
-``main`` element of the skeleton, else the innermost element with nine tenths of the text that
+``main`` element of the skeleton, else the innermost element with all the text that
 is neither the template's nor in menus, adverts and the like. Names such as
 ``sidebar`` exclude an element inside the slot, never one that holds the slot.
 
@@ -159,9 +159,9 @@ def article_slot(slots: list[tuple[str, int | None, int]]) -> str:
     named = [(MARKED not in p, c, -p.count(">"), p) for p, c in left.items() if re.match(r"(article|main)\b", p.rpartition(">")[2])]
     if named:
         return max(named)[3]
-    # The innermost element with nine tenths of the text of the part that has most.
+    # The innermost element with all the text of the part that has most.
     most = max(left.values())
-    return max((p.count(">"), p) for p, c in left.items() if c >= 0.9 * most)[1]
+    return max((p.count(">"), p) for p, c in left.items() if c == most)[1]
 
 
 def main_text(page: str | None, slot: str | None, template: list[int] | None = None) -> str:

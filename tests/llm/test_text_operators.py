@@ -278,6 +278,16 @@ def test_page_text_in_a_wrapper_and_with_repeated_notices(spark, start, end):
     assert {r.url: r.text for r in got} == {f"https://h/{i}": prose(i, 40) for i in range(40)}
 
 
+def test_page_text_keeps_title_and_lead(spark):
+    """Short texts outside the longest element belong to the article, also beside very long pages."""
+    def parts(i):
+        return f"Title {i}", f"Lead {i}", prose(i, 3000 if i == 0 else 60)
+    rows = [(f"https://h/{i}", page("<div><h1>{}</h1><p>{}</p><div class='body'><p>{}</p></div></div>".format(*parts(i))))
+            for i in range(12)]
+    got = html_text.extract(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r.url: r.text for r in got} == {f"https://h/{i}": "\n".join(parts(i)) for i in range(12)}
+
+
 def test_targets_are_capped_and_add_up():
     assert mixing.target_words([100, 100, 100], [1, 2, 3]) == [50.0, 100.0, 150.0]
     targets = mixing.target_words([1000, 10, 10, 0], [1, 2, 3, 1])
