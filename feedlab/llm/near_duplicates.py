@@ -202,12 +202,8 @@ def _pairs_apart(members: DataFrame) -> DataFrame:
     return _meeting(members, ["band"], 8 * BLOCK).groupBy("band", "i", "j").applyInArrow(run, "hub binary, node binary")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """(key, n_shingles, component_id, kept) of each row of ``docs``.
-
-    Documents whose sets share at least ``percent`` % of their union are linked.
-    ``component_id`` is the smallest key reachable; that document is kept.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """(id, mark, n, component, root) of each row: a hash of its text, its shingles, smallest linked key and group."""
     spark = docs.sparkSession
     folder = fresh_subdir(spark, "near-duplicates")
 
@@ -216,7 +212,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         return spark.read.parquet(f"{folder}/{name}")
 
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sketched = stored(own.select("id", _sketches("text").alias("s")).select("id", "s.*"), "sketches")
+    sketched = stored(own.select("id", F.xxhash64("text").alias("mark"), _sketches("text").alias("s")).select("id", "mark", "s.*"), "sketches")
     nodes = stored(sketched.filter("n > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("bands").alias("bands"),
         F.any_value("bits").alias("bits")), "nodes")
@@ -259,21 +255,34 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         meeting = _meeting(mixed, ["hub"], BLOCK).select("hub", "i", "j", "node").distinct()
         joined = components(links.unionByName(_linked(meeting, sets, ["hub", "i", "j"], percent)))
 
-    named = nodes.select("node", "id", "copies").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = nodes.select("node", "id", "copies").join(joined, "node", "left").withColumns({
+        "linked": F.col("root").isNotNull(), "root": F.coalesce("root", "node")})
     smallest = named.filter(F.col("root").isNotNull()).groupBy("root").agg(F.min("id").alias("component"))
-    found = named.join(smallest, "root").filter((F.col("copies") > 1) | (F.col("component") != F.col("id"))).select("node", "component")
-    result = sketched.select("id", "n", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "id"))
-    return result.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
-                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+    found = named.join(smallest, "root").filter((F.col("copies") > 1) | F.col("linked")).select("node", "component", "root")
+    return sketched.select("id", "mark", "n", "node").join(found, "node", "left").select(
+        "id", "mark", "n", F.coalesce("component", "id").alias("component"), F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
+    """(key, n_shingles, component_id, kept) of each row of ``docs``.
+
+    Documents whose sets share at least ``percent`` % of their union are linked.
+    ``component_id`` is the smallest key reachable; that document is kept.
+    """
+    return _grouped(docs, key, text, percent).select(
+        F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest key.
 
-    Repeated rows count as copies. Rows without a key stay.
+    Repeated rows count as copies; different texts that share a key all stay. Rows without a key stay.
     """
-    kept = near_duplicates(docs, key, text, percent).filter("kept").select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(docs.filter(F.col(key).isNull())).select(docs.columns)
+    kept = _grouped(docs, key, text, percent).filter("id = component").groupBy("id", "root").agg(
+        F.min("mark").alias("_mark")).select(F.col("id").alias(key), "_mark")
+    marked = docs.withColumn("_mark", F.xxhash64(text)).join(kept, [key, "_mark"], "left_semi").dropDuplicates([key, "_mark"])
+    return marked.select(docs.columns).unionByName(docs.filter(F.col(key).isNull()))
 
 
 def near_duplicate_query(spark: SparkSession, base: str) -> DataFrame:

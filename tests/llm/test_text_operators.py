@@ -250,6 +250,14 @@ def test_one_of_each_stays(docs):
     assert ids == [i for i in range(21) if i not in (12, 13)] and kept.filter("doc_id is null").count() == 1
 
 
+def test_different_texts_with_one_key_stay(spark):
+    near = prose(1, 90) + " more"
+    rows = [(1, prose(1, 90)), (1, near), (1, prose(2, 90)), (1, prose(2, 90)), (2, prose(3, 90)), (3, prose(4, 90)), (3, prose(3, 90))]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = sorted((r.doc_id, r.text.removesuffix(" more")) for r in kept)
+    assert texts == sorted([(1, prose(1, 90)), (1, prose(2, 90)), (2, prose(3, 90)), (3, prose(4, 90))])
+
+
 def page(body: str) -> str:
     return f"<html><head><title>t</title></head><body><nav><a href='/'>Home</a></nav>{body}<footer>&copy; me</footer></body></html>"
 
