@@ -8,7 +8,8 @@ Blocks: a hash of each document deals a source into blocks, and a second hash
 puts the blocks in a fixed random order. A target of 2.3 times a source takes
 every block twice and the first blocks of the order a third time, up to the
 missing words; inside the block where they run out, documents are taken in
-order of their hash.
+order of their hash up to a last one. So each row learns from its own hash and a
+small plan where it goes, and texts move once, to their shards.
 
 Shards: the blocks of all sources are dealt to output shards by a splitting
 tree. At each node half of the shards draw their blocks from the node's stock
@@ -16,10 +17,12 @@ without replacement, a multivariate hypergeometric draw, so every shard gets an
 unbiased mix and the quotas add up exactly. A shard's blocks are the next ones in
 the source's order, and its rows are shuffled inside the shard.
 
-Only totals for sources and blocks reach the driver; both are bounded, by
-``MOST_SOURCES`` (beyond it an error is raised) and ``BLOCKS`` a source. Reruns
-give the same mix. Null texts have size 0, a null source is the last source, and
-equal rows fall into one block and are taken one by one.
+Only totals for sources and blocks reach the driver, ``MOST_BLOCKS`` at most or one
+for each source: where sources are many, each has fewer blocks. The number of
+shards follows the words. Reruns give the same mix. Null and empty texts have size
+0 and texts are counted whole, a null source is the last source, rows with equal
+key and source are taken together, and an empty table gives an empty mix. Other
+columns are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -35,8 +38,10 @@ from feedlab.sources.tables import load
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BLOCKS = 256
+MOST_BLOCKS = 1 << 20
 SHARDS = 32
-MOST_SOURCES = 20_000
+SHARD_WORDS = 1 << 25  # words of a shard where 32 would be larger
+MOST_SENT = 200_000  # rows of the plan that are sent to every worker; beyond, they are joined
 
 
 def target_words(sizes: list[int], weights: list[int], most: int = MOST_REPEATS) -> list[float]:
@@ -62,74 +67,76 @@ def split_blocks(stock: np.ndarray, shards: int, rng: np.random.Generator) -> np
 
 
 def plan_mix(docs: DataFrame, keep: list[str], text: str = "text", source: str = "source", key: str = "doc_id",
-             shards: int = SHARDS, seed: int = 17) -> DataFrame:
+             shards: int | None = None, seed: int = 17) -> DataFrame:
     """The columns ``keep`` of ``docs`` as a struct ``_row``, with ``size``, ``source_size``, ``target`` and the ``shards`` that take it.
 
-    ``shards`` has one entry for each time that a document is taken. Texts are
-    read once; what is kept of the rows waits in the shared folder.
+    ``shards`` has one entry for each time that a document is taken.
     """
     spark = docs.sparkSession
-    ticket = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(source))
-    sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_row"), F.col(source).alias("_source"),
-                        F.size(words_of(F.col(text))).cast("bigint").alias("size"), F.pmod(ticket, F.lit(BLOCKS)).cast("int").alias("_block"),
-                        F.xxhash64(ticket, F.lit("order")).alias("_ticket"))
+    draw = F.xxhash64(F.lit(seed), F.col(key).cast("string"), F.col(source))
+    columns = {"_source": F.col(source), "_draw": draw, "_ticket": F.xxhash64(draw, F.lit("order")),
+               "size": F.size(words_of(F.col(text))).cast("bigint")}
     path = fresh_subdir(spark, "mix")
-    sized.write.parquet(path)
+    docs.select([c.alias(n) for n, c in columns.items()]).write.parquet(path)
     sized = spark.read.parquet(path)
-    blocks = sized.groupBy("_source", "_block").agg(F.sum("size").alias("words"))
-    many = blocks.select("_source").distinct().count()
-    if many > MOST_SOURCES:
-        raise ValueError(f"{many} sources; at most {MOST_SOURCES} can be mixed")
+    many = max(1, min(BLOCKS, MOST_BLOCKS // max(1, sized.select("_source").distinct().count())))
+    block = F.pmod("_draw", F.lit(many)).cast("int")
     held: dict = {}
-    for name, block, words in blocks.collect():
-        held.setdefault(name, {})[block] = words
+    for name, number, words in sized.groupBy("_source", block).agg(F.sum("size")).collect():
+        held.setdefault(name, {})[number] = words
     names = sorted((n for n in held if n is not None), key=lambda n: n) + [None] * (None in held)
     sizes = [sum(held[n].values()) for n in names]
+    shards = shards or max(SHARDS, sum(sizes) // SHARD_WORDS + 1)
     targets = target_words(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(names))])
     rng = np.random.default_rng(seed)
-    takes, stock = [], []
+    takes, stock, parts = [], [], []
     for name, size, target in zip(names, sizes, targets):
-        # (block, round, words wanted of it or None for all), in the order in which shards draw them
+        # (block, whether all of it is taken), in the order in which shards draw them
         whole = min(int(target // size), MOST_REPEATS) if size else 0
         drawn, left = [], target - whole * size
         for turn in range(whole + 1):
-            for block in rng.permutation(sorted(held[name])).tolist():
+            for number in rng.permutation(sorted(held[name])).tolist():
                 if turn < whole:
-                    drawn.append((block, turn, None))
+                    drawn.append((number, True))
                 elif left > 0 and whole < MOST_REPEATS:
-                    drawn.append((block, turn, None if held[name][block] <= left else float(left)))
-                    left -= held[name][block]
+                    drawn.append((number, held[name][number] <= left))
+                    if not drawn[-1][1]:
+                        parts.append((name, number, float(left)))
+                    left -= held[name][number]
         takes.append(drawn)
         stock.append(len(drawn))
     quotas = split_blocks(np.array(stock, np.int64), shards, rng) if names else np.zeros((shards, 0), np.int64)
+    last = _last_tickets(sized.withColumn("_block", block), parts)
     rows = []
     for i, name in enumerate(names):
-        shard_of = np.repeat(np.arange(shards), quotas[:, i]).tolist()
-        by_block: dict = {b: [] for b in held[name]}
-        for (block, _, wanted), shard in zip(takes[i], shard_of):
-            by_block[block].append((shard, wanted))
-        rows += [(name, b, sizes[i], targets[i], [s for s, w in t if w is None],
-                  next((s for s, w in t if w is not None), None), next((w for _, w in t if w is not None), None))
-                 for b, t in by_block.items()]
-    plan = spark.createDataFrame(rows, "_name string, _in int, source_size bigint, target double, "
-                                       "_all array<int>, _some int, _wanted double")
-    # At most MOST_SOURCES times BLOCKS small rows; Spark broadcasts them only below its own limit.
-    joined = sized.join(plan, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_block") == F.col("_in")))
-    # One block of a source is taken in part: its documents in order, while they bring the sum nearer to the target.
+        by_block: dict = {b: ([], None) for b in held[name]}
+        for (number, full), shard in zip(takes[i], np.repeat(np.arange(shards), quotas[:, i]).tolist()):
+            by_block[number] = (by_block[number][0] + [shard], by_block[number][1]) if full else (by_block[number][0], shard)
+        rows += [(name, b, sizes[i], targets[i], full, some, None if some is None else last.get(name)) for b, (full, some) in by_block.items()]
+    plan = spark.createDataFrame(rows, "_name string, _in int, source_size bigint, target double, _all array<int>, _some int, _last bigint")
+    plan = F.broadcast(plan) if len(rows) <= MOST_SENT else plan
+    dealt = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("_row"), *[c.alias(n) for n, c in columns.items()]).withColumn("_block", block)
+    joined = dealt.join(plan, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_block") == F.col("_in")))
+    taken = F.when(F.col("_ticket") <= F.col("_last"), F.concat("_all", F.array("_some"))).otherwise(F.col("_all"))
+    return joined.select("_row", "_ticket", "size", "source_size", "target", taken.alias("shards"))
+
+
+def _last_tickets(sized: DataFrame, parts: list[tuple[str | None, int, float]]) -> dict:
+    """For each source with a block that is taken in part: the ticket of the last document that brings the sum nearer to the words wanted."""
+    if not parts:
+        return {}
+    wanted = sized.sparkSession.createDataFrame(parts, "_name string, _in int, _wanted double")
+    # One block of each source, without texts.
     before = Window.partitionBy("_source").orderBy("_ticket").rowsBetween(Window.unboundedPreceding, -1)
-    part = joined.filter(F.col("_wanted").isNotNull()).withColumn(
-        "_before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    some = part.withColumn("shards", F.when(F.col("_before") + F.col("size") / 2 <= F.col("_wanted"),
-                                            F.concat("_all", F.array("_some"))).otherwise(F.col("_all")))
-    full = joined.filter(F.col("_wanted").isNull()).withColumn("shards", F.col("_all"))
-    columns = ["_row", "_ticket", "size", "source_size", "target", "shards"]
-    return full.select(columns).unionByName(some.select(columns))
+    some = sized.join(wanted, F.col("_source").eqNullSafe(F.col("_name")) & (F.col("_block") == F.col("_in")))
+    some = some.withColumn("_before", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    return dict(some.filter(F.col("_before") + F.col("size") / 2 <= F.col("_wanted")).groupBy("_source").agg(F.max("_ticket")).collect())
 
 
-def mix(docs: DataFrame, shards: int = SHARDS, **names) -> DataFrame:
+def mix(docs: DataFrame, shards: int | None = None, **names) -> DataFrame:
     """The mixed rows: a document stands once for each time it is taken, shuffled within its shard."""
-    taken = plan_mix(docs, docs.columns, shards=shards, **names).select("_row", "_ticket", F.posexplode("shards").alias("_n", "_shard"))
-    dealt = taken.repartition(shards, "_shard").sortWithinPartitions("_shard", F.xxhash64("_ticket", "_n"))
+    plan = plan_mix(docs, docs.columns, shards=shards, **names).select("_row", "_ticket", F.posexplode("shards").alias("_n", "_shard"))
+    dealt = plan.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_ticket", "_n"))
     return dealt.select([F.col("_row").getField(c).alias(c) for c in docs.columns])
 
 

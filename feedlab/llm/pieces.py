@@ -13,6 +13,8 @@ Each piece is projected through that record to the bytes of the original text it
 stands for.
 
 A null text is treated as empty: no pieces, or only the end id if one is asked for.
+Repeated rows are coded one by one, and an empty table gives an empty result. Other
+columns stay; one with the name of the output is replaced.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import re
 import struct
 from bisect import bisect_left
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -31,7 +34,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from feedlab.sources.tables import load
 
@@ -273,11 +276,35 @@ def decode(ids: Column | str, model: str) -> Column:
     return run(ids)
 
 
+def digests(text: Column | str, model: str, block: int = 1 << 20) -> Column:
+    """Encode each whole text with an end id and decode it again, and return only counts and digests.
+
+    ``ids_sha256`` covers the decimal ids joined by spaces, ``ends_sha256`` the bytes
+    at which pieces end, as little-endian 32-bit numbers, and ``decoded_sha256`` the
+    decoded text. Ids and texts never leave the worker, which holds ``block`` bytes of
+    text at a time, or one text where that is longer.
+    """
+    kind = StructType().add("n_tokens", "bigint").add("ids_sha256", "string").add("ends_sha256", "string").add("decoded_sha256", "string")
+
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        coder, rows = encoder(model), []
+        names = [str(i) for i in range(len(coder.names))]
+        end = coder.model.eos_id()
+        for part in in_blocks(texts, block):
+            for length, (ids, ends) in zip(pc.binary_length(part).to_pylist(), coder.encode(part)):
+                ids = [*ids.tolist(), end]
+                rows.append((len(ids), sha256(" ".join([names[i] for i in ids]).encode()).hexdigest(),
+                             sha256(np.append(ends, length).astype("<i4").tobytes()).hexdigest(),
+                             sha256(coder.model.decode(ids).encode()).hexdigest()))
+        columns = list(zip(*rows)) or [()] * 4
+        return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])], names=kind.names)
+
+    return run(text)
+
+
 def piece_encoding_query(spark: SparkSession, base: str, model: str | None = None) -> DataFrame:
     """Every document encoded with an end id and decoded again, as counts and digests."""
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_NAME)
-    coded = encode(load(spark, base, "documents").select("doc_id", "text"), model).select("doc_id", "pieces")
-    ids = F.col("pieces.ids")
-    return coded.select("doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
-                        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2(decode(ids, model), 256).alias("decoded_sha256"))
+    model = ship(spark, model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_NAME))
+    coded = load(spark, base, "documents").select("doc_id", digests(F.col("text"), model).alias("coded"))
+    return coded.select("doc_id", "coded.n_tokens", "coded.ids_sha256", "coded.decoded_sha256", "coded.ends_sha256")

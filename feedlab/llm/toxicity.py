@@ -11,10 +11,13 @@ outscores, and the document is scored by its segments. Longer texts reach high
 sums by chance, as extreme-value theory states: the expected number of segments
 that good in n words is K n exp(-lambda S). K and lambda are fitted to the
 harmless training documents, and a logistic curve over the logarithm of that
-expectation turns it into a probability.
+expectation turns it into a probability, as if both classes were equally frequent:
+toxic texts are rare, and missing one costs more than a second look at another.
 
-Documents without text get the probability of a text without any segment. Rows
-with a null label are not learned from. Without labels of both classes every
+Documents without text get the probability of a text without any segment. Texts
+are read whole, repeated rows scored one by one, and an empty table gives an empty
+result; columns named as the outputs are replaced. Rows with a null label or key
+are not learned from. Without labels of both classes every
 score is the share of toxic labels, or 0.5 if there are none.
 """
 
@@ -37,8 +40,7 @@ PRIOR = 50.0  # words of pseudo-count that the prior adds to each class
 CLEAR = 3.5  # standard errors
 LEAST = 0.5  # pseudo-count of a word that never occurs
 DRIFT = -0.02  # score of a word that tells nothing
-MOST_WORDS = 50_000  # the clearest words kept in the model
-MOST_FITTED = 200_000  # labelled documents that the curve is fitted to, taken by hash
+MOST_FITTED = 200_000  # labelled documents that are learned from, taken by hash
 SEGMENTS = ArrayType(StructType().add("start", "integer").add("end", "integer").add("score", "double"))
 
 
@@ -95,9 +97,11 @@ class ToxicModel:
         return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, self.base + self.slope * surprise))))
 
 
-def word_scores(labelled: DataFrame, text: str, label: str) -> tuple[dict[str, float], float]:
+def word_scores(labelled: DataFrame, text: str, label: str, key: str) -> tuple[dict[str, float], float]:
     """Clear log-odds of words for label 1 against 0; of equal texts one counts."""
-    labelled = labelled.withColumn("_same", F.xxhash64(text)).dropDuplicates([label, "_same"])
+    # As many rows as are learned from at most; texts stay where they are.
+    first = labelled.groupBy(label, F.xxhash64(text)).agg(F.min(key).alias(key)).select(label, key)
+    labelled = labelled.join(F.broadcast(first), [label, key], "left_semi")
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"([\p{L}]+)"), 1))
     sides = [F.sum(F.when(F.col(label) == k, 1).otherwise(0)) for k in (1, 0)]
     counts = labelled.select(label, F.explode(words).alias("word")).groupBy("word").agg(
@@ -111,27 +115,28 @@ def word_scores(labelled: DataFrame, text: str, label: str) -> tuple[dict[str, f
         return F.log((n + prior) / (among + PRIOR - n - prior))
     error = F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior))
     scored = counts.select("word", (odds(F.col("bad"), bad) - odds(F.col("good"), good)).alias("score"), error.alias("error"))
-    clear = scored.filter(F.abs(F.col("score")) > CLEAR * F.col("error")).orderBy(
-        F.desc(F.abs(F.col("score")) / F.col("error")), "word").limit(MOST_WORDS)
+    clear = scored.filter(F.abs(F.col("score")) > CLEAR * F.col("error"))
     return {r.word: r.score for r in clear.collect()}, DRIFT
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicModel:
-    """Learn from documents with 0/1 labels.
+def chosen(labels: DataFrame, label: str = "toxic", key: str = "doc_id", most: int = MOST_FITTED) -> DataFrame:
+    """Keys and 0/1 labels of about ``most`` labelled rows, or all if they are fewer, by a hash of the key."""
+    labels = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, label).distinct()
+    parts = 1 << 30
+    return labels.filter(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(parts)) < parts * min(1.0, most / max(labels.count(), 1)))
+
 
-    Word counts cover every labelled document; the curve is fitted to about
-    ``MOST_FITTED`` of them at most, chosen by a hash of key and text.
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicModel:
+    """Learn from documents with 0/1 labels, ``MOST_FITTED`` at most.
+
+    The labels are few enough to be sent to the documents, so texts are not shuffled.
     """
-    labelled = labelled.filter(F.col(label).isin(0, 1))
-    scores, drift = word_scores(labelled, text, label)
+    sample = docs.select(key, text).join(F.broadcast(chosen(labels, label, key)), key)
+    scores, drift = word_scores(sample, text, label, key)
     model = ToxicModel(scores, drift)
-    # A share by hash: no text has to move for the choice.
-    parts = 1 << 30
-    taken = parts * min(1.0, MOST_FITTED / max(labelled.count(), 1))
-    sample = labelled.filter(F.pmod(F.xxhash64(F.col(key).cast("string"), text), F.lit(parts)) < taken)
     rows = sample.select(label, _segments(model)(F.col(text)).alias("s")).select(
         label, F.coalesce(F.array_max("s.score"), F.lit(0.0)).alias("best"),
-        F.coalesce(F.array_max("s.end"), F.lit(0)).alias("n")).toPandas()
+        F.element_at("s", -1)["end"].alias("n")).toPandas()
     y, best, n = (rows[c].to_numpy(float) for c in (label, "best", "n"))
     if not len(y):
         return model
@@ -144,11 +149,12 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     scale = max(len(harmless), 1) / max(float(n[y == 0].sum()), 1.0)
     model = ToxicModel(scores, drift, rate, scale)
     x = np.array([model.surprise([(0, 0, b)], m) if b > 0 else 0.0 for b, m in zip(best, n)])
-    slope, base = 0.0, math.log(share / (1 - share))
+    slope, base = 0.0, 0.0
+    even = np.where(y > 0, 0.5 / share, 0.5 / (1 - share))  # both classes weigh the same
     for _ in range(50):  # Newton steps of a ridge-penalised logistic curve
         p = 1 / (1 + np.exp(-np.clip(base + slope * x, -30, 30)))
-        w = p * (1 - p) + 1e-9
-        g = np.array([(p - y).sum(), ((p - y) * x).sum() + 1e-2 * slope])
+        w = even * p * (1 - p) + 1e-9
+        g = np.array([(even * (p - y)).sum(), (even * (p - y) * x).sum() + 1e-2 * slope])
         h = np.array([[w.sum(), (w * x).sum()], [(w * x).sum(), (w * x * x).sum() + 1e-2]])
         step = np.linalg.solve(h, g)
         base, slope = base - step[0], slope - step[1]
@@ -193,7 +199,7 @@ def toxicity_query(spark: SparkSession, base: str) -> DataFrame:
     """Probability that a document is toxic, for every document; a fifth of the labels is held out."""
     docs = load(spark, base, "documents").select("doc_id", "text")
     labels = load(spark, base, "labels").select("doc_id", "toxic").filter(~held_out(F.col("doc_id")))
-    model = fit(docs.join(labels, "doc_id"))
+    model = fit(docs, labels)
     return score(docs, model).select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_segments")

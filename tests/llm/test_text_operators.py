@@ -109,6 +109,15 @@ def test_round_trip_through_spark(docs, nothing):
     assert all(r.back == (r.text or "") for r in back)
     assert all(r.pieces.ends[-1] == len((r.text or "").encode()) for r in back)
     assert pieces.encode(nothing, MODEL).count() == 0
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for r in docs.select("text", pieces.digests("text", MODEL).alias("d")).collect():
+        ids = model.encode(r.text or "", add_eos=True)
+        sizes = [x.end for x in model.encode(r.text or "", return_type="proto").pieces]
+        assert r.d.n_tokens == len(ids) and r.d.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert r.d.decoded_sha256 == hashlib.sha256(model.decode(ids).encode()).hexdigest()
+        ends = np.array(sizes + [len((r.text or "").encode())], "<i4")
+        assert r.d.ends_sha256 == hashlib.sha256(ends.tobytes()).hexdigest(), r.text
+    assert nothing.select(pieces.digests("text", MODEL)).count() == 0
 
 
 def best_split(counter: token_counts.UnigramCounter, word: str) -> float:
@@ -299,6 +308,34 @@ def test_mix(spark, nothing):
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mix_of_odd_rows_and_many_sources(spark, docs):
+    plan = mixing.plan_mix(docs, ["doc_id"]).collect()
+    assert len(plan) == docs.count() and all(len(r.shards) <= 3 and r.size >= 0 for r in plan)
+    rows = [(i, "a b c d", f"site {i % 30_000}") for i in range(60_000)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), ["source"])
+    taken = plan.groupBy("_row.source").agg(F.sum(F.size("shards") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(taken) == 30_000 and all(abs(r.taken - r.target) <= 4 for r in taken)
+
+
+def maximal_segments(scores):
+    """By definition: split around the best segment, the longest of equals, and go on on both sides."""
+    total = np.concatenate([[0], np.cumsum(scores)])
+    best = max(((round(total[j] - total[i], 9), i - j, i, j) for i in range(len(scores)) for j in range(i + 1, len(total))), default=(0,))
+    if best[0] <= 0:
+        return []
+    _, _, i, j = best
+    return maximal_segments(scores[:i]) + [round(total[j] - total[i], 6)] + maximal_segments(scores[j:])
+
+
+def test_segments_equal_their_definition():
+    words = {"bad": 3.25, "awful": 2.125, "fine": -4.5, "good": -1.0625}
+    model, rng = toxicity.ToxicModel(words, drift=-0.53125), random.Random(6)
+    for _ in range(400):
+        text = rng.choices([*words, "day", "it"], k=rng.randint(0, 25))
+        found = [round(s, 6) for _, _, s in model.segments(" ".join(text))[0]]
+        assert found == maximal_segments([words.get(w, -0.53125) for w in text])
+
+
 def test_segments_are_maximal():
     model = toxicity.ToxicModel({"bad": 3.0, "awful": 2.0, "fine": -4.0}, drift=-0.5)
     found, words = model.segments("so bad an awful day is fine then bad")
@@ -316,13 +353,14 @@ def test_toxicity_learns(spark, nothing):
                 words[at] = rng.choice(["nitwit", "dolt"])
         rows.append((i, " ".join(words), int(i % 5 == 0)))
     frame = spark.createDataFrame(rows + [(900, None, None), (901, "", 0)], "doc_id bigint, text string, toxic int")
-    model = toxicity.fit(frame.filter("doc_id % 3 > 0"))
+    model = toxicity.fit(frame, frame.filter("doc_id % 3 > 0"))
     scored = {r.doc_id: r for r in toxicity.score(frame, model).collect()}
     held = [r for r in scored.values() if r.doc_id % 3 == 0 and r.toxic is not None]
     assert sum((r.toxicity >= 0.5) == bool(r.toxic) for r in held) >= 0.98 * len(held)
     assert 0 <= scored[900].toxicity < 0.5 and scored[900].toxic_segments == []
-    blank = toxicity.fit(frame.filter("toxic is null"))
+    blank = toxicity.fit(frame, frame.filter("toxic is null"))
     assert toxicity.score(frame, blank).filter("toxicity = 0.5").count() == frame.count()
+    assert toxicity.score(nothing, toxicity.fit(nothing.withColumn("toxic", F.lit(1)), frame)).count() == 0
 
 
 def test_nearest_codes(spark):
