@@ -57,6 +57,13 @@ def hour_token(c) -> Column:
     return F.coalesce(hour, F.lit("0"))
 
 
+def leading_time(c) -> Column:
+    """The ``yyyy-MM-dd HH:mm:ss`` with which a text starts; null where it starts with no real date and time."""
+    text = F.substring(col_(c), 1, 19)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def seeded_split(df, key: Column, train_fraction: float = 0.7, seed: int = 42):
     """(train, test): each row goes by a hash of its key text and the seed.
 

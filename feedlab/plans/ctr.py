@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from feedlab.functions.columns import dot, norm2, seeded_split
 from feedlab.operators.evaluation import curve_areas, roc_curve
+from feedlab.operators.neighbors import nearest_vectors
 from feedlab.session import fresh_subdir
 
 # The typed click-sample export, as declared by its producer.
@@ -130,6 +131,21 @@ def interactions(samples: DataFrame) -> DataFrame:
     return samples.select(*ID_COLS, embedding_cosine(u, v).alias("cosine"), embedding_product(u, v).alias("product"))
 
 
+# ---------------------------------------------------------------- candidates
+
+def latest_vectors(samples: DataFrame, key: str, embedding: str) -> DataFrame:
+    """The vector of each ``key`` in its latest sample that has one: id and vector."""
+    full = samples.filter((F.size(embedding) > 0) & ~F.exists(embedding, lambda x: x.isNull()))
+    return full.groupBy(F.col(key).alias("id")).agg(F.max(F.struct("timestamp", embedding))[embedding].alias("vector"))
+
+
+def item_candidates_query(spark: SparkSession, base: str) -> DataFrame:
+    """For every user the ten items whose embeddings lie nearest to the user's, found through an index of cells."""
+    samples = samples_of(spark, base)
+    near = nearest_vectors(latest_vectors(samples, "user_id", "user_embedding"), latest_vectors(samples, "item_id", "item_embedding"))
+    return near.select(F.col("id").alias("user_id"), "rank", F.col("neighbor").alias("item_id"), "distance")
+
+
 # ---------------------------------------------------------------- feature pipeline
 
 def model_rows(samples: DataFrame) -> DataFrame:

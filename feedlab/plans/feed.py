@@ -28,12 +28,15 @@ SEP = r"\^"
 
 # ---------------------------------------------------------------- reading and routing
 
-def tag_feed_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its fields, batch, type and a reject reason (null when accepted)."""
+def tag_feed_lines(lines: DataFrame, field_counts: dict[str, int] = FIELD_COUNTS) -> DataFrame:
+    """Every line with its fields, batch, type and a reject reason (null when accepted).
+
+    ``field_counts`` holds the number of fields that each record type must have.
+    """
     parts = F.split(F.col("value"), SEP, -1)
     n = F.size(parts)
     log_type = F.when(n > 1, F.get(parts, 1))
-    expected = F.create_map(*[x for k, v in FIELD_COUNTS.items() for x in (F.lit(k), F.lit(v))])
+    expected = F.create_map(*[x for k, v in field_counts.items() for x in (F.lit(k), F.lit(v))])
     want = F.try_element_at(expected, log_type)
     reason = (F.when(F.trim(F.col("value")) == "", F.lit("blank line"))
               .when(n == 1, F.lit("no separator"))

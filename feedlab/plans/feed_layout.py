@@ -29,6 +29,14 @@ WIDE_FIELD_COUNTS = {"1": 11, "2": 114, "3": 162}
 WIDE_LABEL_FIELDS = ["batchNo", "logType", "label", "userId", "itemId", "itemDataType", "userRequestTime",
                      "userDayOrNight", "itemAlgSource", "userIP", "itemFloor"]
 
+# Counters of wide snapshots, to the end of the line: each measure over all day windows, then each over all hour windows.
+WIDE_USER_MEASURES = ["clicks", "impressions", "clickRate", "effectiveReads", "readsToEnd", "totalTime", "meanTime",
+                      "effectiveReadRate", "readToEndRate"]
+WIDE_ITEM_MEASURES = ["clicks", "clickUsers", "impressions", "shownUsers", "clickRate", "userClickRate", "reads",
+                      "effectiveReads", "effectiveReaders", "readsToEnd", "totalTime", "meanTime", "finishRate",
+                      "readRate", "effectiveReadRate", "effectiveReaderRate", "readToEndRate"]
+WIDE_USER_DAYS, WIDE_ITEM_DAYS, WIDE_HOURS = [1, 2, 3, 5, 7], [1, 3, 7], [1, 2, 6, 12]
+
 # Columns binned by quantile splits and encoded into user_feature / item_feature, in order.
 USER_BINNED = ["userRequestTime", "userOs", "userApn", "userUa", "userMode", "userCityLevel", "userMarr",
                "userAge", "userBage", "userAppV", "userCliN_Inc", "userShoN_Inc", "userBotActCt",

@@ -343,6 +343,33 @@ def bulk_load(profiles: DataFrame, cells: DataFrame, load_time: Column) -> DataF
     return C.upsert(cells, loaded)
 
 
+def plain_decimal(text: Column) -> Column:
+    """A plain decimal number without a plus sign or needless zeros, so that equal numbers have equal text; null for other text."""
+    short = F.regexp_replace(F.regexp_replace(text, r"^\+", ""), r"^(-?)0+(?=[0-9])", "$1")
+    short = F.when(short.contains("."), F.regexp_replace(short, r"\.?0*\z", "")).otherwise(short)
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), F.when(short == "-0", "0").otherwise(short))
+
+
+def reconcile_profiles(profiles: DataFrame, cells: DataFrame, measures: tuple[str, ...] = ("height", "weight")) -> DataFrame:
+    """Profile fields on which the table and the cell store disagree: missing in the store, extra there, or different.
+
+    Values agree as exact text, those of ``measures`` also as equal numbers.
+    """
+    table = C.to_cells(profiles, C.profile_row_key(F.col("uid")), "info", PROFILE_FIELDS, F.lit(None).cast("timestamp"))
+    store = C.newest(cells.filter((F.col("family") == "info") & F.col("qualifier").isin(PROFILE_FIELDS)))
+    both = table.select("row_key", "qualifier", F.col("value").alias("table_value")).join(
+        store.select("row_key", "qualifier", F.col("value").alias("store_value")), ["row_key", "qualifier"], "full")
+    left, right = F.col("table_value"), F.col("store_value")
+    same = (left == right) | (F.col("qualifier").isin(*measures) & (plain_decimal(left) == plain_decimal(right)))
+    status = F.when(right.isNull(), "missing").when(left.isNull(), "extra").when(~F.coalesce(same, F.lit(False)), "different")
+    return both.withColumn("status", status).filter(F.col("status").isNotNull()).select("row_key", "qualifier", "status", "table_value", "store_value")
+
+
+def profile_store_reconciliation_query(spark: SparkSession, base: str) -> DataFrame:
+    """Where the cell store does not say what the profile table says."""
+    return reconcile_profiles(profiles_of(spark, base), cells_of(spark, base))
+
+
 LOAD_TIME = "2026-03-15 00:00:00"
 
 

@@ -179,6 +179,20 @@ SELECT row_key, {", ".join(f"max(value) FILTER (WHERE qualifier = '{q}') AS {q}"
 FROM newest WHERE family = 'info' GROUP BY row_key
 """
 
+RECONCILIATION_SQL = f"""
+WITH wanted AS (
+  {" UNION ALL ".join(f"SELECT {_KEY} AS row_key, '{f}' AS qualifier, {_CELL_TEXT[f]} AS value FROM user_profiles WHERE {f} IS NOT NULL"
+                      for f in PROFILE_FIELDS)}
+), stored AS (
+  SELECT row_key, qualifier, arg_max(value, (version_ts, value)) AS value FROM profile_cells
+  WHERE family = 'info' AND qualifier IN {tuple(PROFILE_FIELDS)} GROUP BY ALL
+)
+SELECT row_key, qualifier, CASE WHEN s.value IS NULL THEN 'missing' WHEN w.value IS NULL THEN 'extra' ELSE 'different' END AS status,
+       w.value AS table_value, s.value AS store_value
+FROM wanted w FULL JOIN stored s USING (row_key, qualifier)
+WHERE (w.value = s.value OR qualifier IN ('height', 'weight') AND TRY_CAST(w.value AS DECIMAL(38, 12)) = TRY_CAST(s.value AS DECIMAL(38, 12))) IS NOT TRUE
+"""
+
 _MSG_KV = f"""
 SELECT m.kafka_partition, m.kafka_offset, m.ts AS version_ts, substr(md5(CAST(m.uid AS VARCHAR)), 1, 8) || '_' || CAST(m.uid AS VARCHAR) AS row_key,
        unnest(json_keys(p.value)) AS qualifier, p.value AS j
