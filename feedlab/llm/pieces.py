@@ -34,7 +34,7 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from feedlab.sources.tables import load
 
@@ -284,21 +284,21 @@ def digests(text: Column | str, model: str, block: int = 1 << 20) -> Column:
     decoded text. Ids and texts never leave the worker, which holds ``block`` bytes of
     text at a time, or one text where that is longer.
     """
-    kind = StructType().add("n_tokens", "bigint").add("ids_sha256", "string").add("ends_sha256", "string").add("decoded_sha256", "string")
+    names = ["n_tokens", "ids_sha256", "ends_sha256", "decoded_sha256"]
 
-    @F.arrow_udf(kind)
+    @F.arrow_udf("struct<n_tokens:bigint, ids_sha256:string, ends_sha256:string, decoded_sha256:string>")
     def run(texts: pa.Array) -> pa.Array:
         coder, rows = encoder(model), []
-        names = [str(i) for i in range(len(coder.names))]
+        decimal = [str(i) for i in range(len(coder.names))]
         end = coder.model.eos_id()
         for part in in_blocks(texts, block):
             for length, (ids, ends) in zip(pc.binary_length(part).to_pylist(), coder.encode(part)):
                 ids = [*ids.tolist(), end]
-                rows.append((len(ids), sha256(" ".join([names[i] for i in ids]).encode()).hexdigest(),
+                rows.append((len(ids), sha256(" ".join([decimal[i] for i in ids]).encode()).hexdigest(),
                              sha256(np.append(ends, length).astype("<i4").tobytes()).hexdigest(),
                              sha256(coder.model.decode(ids).encode()).hexdigest()))
         columns = list(zip(*rows)) or [()] * 4
-        return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])], names=kind.names)
+        return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])], names=names)
 
     return run(text)
 
