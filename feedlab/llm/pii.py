@@ -10,11 +10,13 @@ Kinds, in output order:
 * ``email``, ``ip`` (four parts up to 255), ``card`` (13 to 19 digits passing
   the Luhn sum), ``phone`` (international, 9 to 15 digits);
 * ``url``: a link that carries a user name or password before its host;
-* ``account``: the value after a cue such as ``password=`` or ``iban:``, and
-  cloud access keys.
+* ``account``: the value after a cue such as ``password=``, the number after a cue
+  in words ("account number is 12345678"), international bank account numbers with
+  right check digits wherever they stand, and cloud access keys.
 
-A null or empty text has no spans. Equal rows get equal spans. Offsets count
-code points, ends are exclusive.
+A null or empty text has no spans, and an empty table gives an empty result. Equal
+rows get equal spans. Offsets count code points, ends are exclusive. Other columns
+stay; one with the name of the output is replaced.
 """
 
 from __future__ import annotations
@@ -45,6 +47,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 AUTHORITY = re.compile(r"[^\s/?#@]++@[^\s/?#@]++")
 VALUE = re.compile(r"[\"']? ?[:=] ?[\"']?([A-Za-z0-9_+/.-]{6,})")
+# Up to three words such as "number is" may stand between a cue and a number.
+WORDED = re.compile(r"(?: (?:number|no\.?|nr\.?|id|is|was)){0,3}:? ([0-9][0-9-]{5,}[0-9])(?![0-9A-Za-z])")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])")
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
 
@@ -73,6 +78,12 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def valid_iban(text: str) -> bool:
+    """Check-digit rule of international bank account numbers."""
+    plain = text.replace(" ", "")
+    return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """Every span of one text, by kind in the order of ``KINDS``, then by start."""
     out: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
@@ -83,6 +94,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if at < done["digit"]:
                 continue
             done["digit"] = DIGITS.match(text, at).end()
+            if at - 2 >= done["account"] and (m := IBAN.match(text, at - 2)) and not text[at - 3:at - 2].isalnum() and valid_iban(m.group()):
+                done["account"] = m.end()
+                out["account"].append(("account", at - 2, m.end()))
             if at >= done["ip"] and (m := IP.match(text, at)):
                 done["ip"] = m.end()
                 if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split(".")):
@@ -111,7 +125,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if start < at and (m := AUTHORITY.match(text, last + 1)):
                 out["url"].append(("url", start, m.end()))
         elif at >= done["account"]:
-            m = ACCESS_KEY.match(text, at) if anchor == "key" else VALUE.match(text, last + 1)
+            m = ACCESS_KEY.match(text, at) if anchor == "key" else VALUE.match(text, last + 1) or WORDED.match(text, last + 1)
             if m and (anchor == "key" or any(c.isdigit() for c in m.group(1))):
                 start = at if anchor == "key" else m.start(1)
                 done["account"] = m.end()
@@ -167,4 +181,4 @@ def personal_data_query(spark: SparkSession, base: str) -> DataFrame:
     base_spans = F.filter("pii", lambda s: s["kind"].isin(*BASE_KINDS))
     counts = [_number(F.col("pii.kind"), kind).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base_spans), 256).alias("base_sha256"),
-                        _listed(F.col("pii")).alias("spans"))
+                        _listed(F.col("pii")).alias("spans"), F.size("pii").cast("bigint").alias("n_spans"))

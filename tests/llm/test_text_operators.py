@@ -49,6 +49,12 @@ def test_redaction_and_account_cues(spark, docs, nothing):
     text = "mail bob@example.org, password=abc123def or https://joe:pw1@host/x"
     assert pii.redact_text(text) == "mail <EMAIL>, password=<ACCOUNT> or <URL>/x"
     assert pii.find_spans("a" * 200_000 + "@" * 1000) == []
+    # Made-up numbers; the bank account is the standard's own example.
+    for found, value in [("my account number is 12345678.", "12345678"), ("SSN 123-45-6789", "123-45-6789"), ("to DE89 3704 0044 0532 0130 00, please", "DE89 3704 0044 0532 0130 00"),
+                         ("IBAN DE89370400440532013000", "DE89370400440532013000"), ("iban: DE89370400440532013000", "DE89370400440532013000")]:
+        assert [found[a:b] for k, a, b in pii.find_spans(found) if k == "account"] == [value]
+    for clean in ("IBAN DE88370400440532013000", "on no account 2024 was", "ISO 12 AB12", "XDE89370400440532013000"):
+        assert not any(k == "account" for k, _, _ in pii.find_spans(clean)), clean
     marked = pii.with_pii(docs.drop("pii")).collect()
     assert all(r.pii == [] for r in marked)
     assert pii.redact(docs).count() == docs.count() and pii.redact(nothing).count() == 0
