@@ -5,12 +5,16 @@ or a block of text at its path. Its occurrence vector says how often it stands o
 each page of a host. Tokens with equal vectors form an equivalence class; the class
 of ``body``, whose members stand exactly once on the same pages, is the skeleton of
 the template, and its members nest by their paths. Its texts are notices and labels
-of the site and are left out, if at least three different pages show them.
+of the site, if at least three different pages show them. One is left out where it
+fills a ``div`` of its own; beside other text, as a heading or a paragraph, it belongs to
+the article. Where more than half of a host's text is the template's, its pages are
+versions of one article and all of it stays.
 
 The slot that holds the article is chosen once for a host: an ``article`` or
 ``main`` element of the skeleton, else the innermost element with all the text that
 is neither the template's nor in menus, adverts and the like. Names such as
-``sidebar`` exclude an element inside the slot, never one that holds the slot.
+``sidebar`` exclude an element inside the slot, never one that holds the slot. A
+``section`` of an article goes only for names of adverts, sign-up boxes and comments.
 
 Vectors are never built. Each page adds a hash of itself times the count, and
 equal sums mean equal vectors, so a host of any size is summed up in parts.
@@ -44,7 +48,7 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is not text of the page.
-SILENT = frozenset("script style title noscript template svg math iframe canvas object textarea select head".split())
+SILENT = frozenset("script style title noscript template svg iframe canvas object textarea select head".split())
 CONTAINERS = frozenset("html body main article section div td center".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
@@ -57,6 +61,9 @@ AROUND_WORDS = frozenset(
     "newsletter subscribe comment comments respond disqus share sharing social menu nav navbar navigation breadcrumb "
     "breadcrumbs header footer popup modal related widget login signup search complementary contentinfo".split())
 COMMENT_WORDS = frozenset("comment comments respond disqus".split())
+SECTION_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent newsletter subscribe signup login".split())
+DIVISION = re.compile(r"(^|>)(div|td|center)\b[^>]*$")  # last step of a path
 # Ends of path steps: what surrounds an article, and comments.
 MARKED, COMMENTS = "!", "!!"
 SLOTS = ArrayType(StructType().add("path", StringType()).add("mark", LongType()).add("count", LongType()).add("chars", LongType()))
@@ -64,17 +71,23 @@ TEMPLATE = StructType().add("slot", StringType()).add("texts", ArrayType(LongTyp
 
 
 def blocks_of(page: str | None):
-    """(path of containers, text) of each block of a page, and (path, None) where a container starts."""
+    """(path of containers, text, box) of each block of a page, and (path, None, box) where a container starts.
+
+    Boxes number the containers of a page; 0 is outside of all.
+    """
     page = page or ""
-    stack: list[tuple[str, str]] = []  # tag, path
+    stack: list[tuple[str, str, int]] = []  # tag, path, box
     parts: list[str] = []
-    at, path = 0, ""
+    at, path, boxes = 0, "", 0
 
     def flush():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         return text
 
+    def box():
+        return stack[-1][2] if stack else 0
+
     while True:
         m = TAG.search(page, at)
         parts.append(page[at:m.start() if m else len(page)])
@@ -87,9 +100,12 @@ def blocks_of(page: str | None):
         if name not in BLOCKS and name not in AROUND and name not in SILENT:
             if name == "br":
                 parts.append(" ")
+            elif name == "annotation" and not closing:  # a formula's source, beside its signs
+                end = re.compile(r"</annotation\b[^>]*>", re.IGNORECASE).search(page, at)
+                at = end.end() if end else at
             continue
         if text := flush():
-            yield path, text
+            yield path, text, box()
         if name in SILENT and not closing:
             if name == "head":
                 continue
@@ -101,7 +117,7 @@ def blocks_of(page: str | None):
             path = stack[-1][1].rpartition(">")[0] if inside and not closing else stack[-1][1] if stack else ""
         elif name in CONTAINERS or name in AROUND:
             if closing:
-                if any(t == name for t, _ in stack):
+                if any(t == name for t, _, _ in stack):
                     while stack.pop()[0] != name:
                         pass
             else:
@@ -109,15 +125,18 @@ def blocks_of(page: str | None):
                 names = [w for v in words for w in NAME_WORD.findall(v)]
                 plain = {w.lower() for w in names}
                 marks = COMMENT_WORDS if name in ("html", "body", "main", "article") else AROUND_WORDS
+                if name == "section" and any(t in ("main", "article") for t, _, _ in stack):
+                    marks = SECTION_WORDS
                 label = ".".join([name, *sorted({v.strip("\"'").split(" ")[0] for v in words if not re.search(r"\d", v)})])
                 label = label.replace(">", "").rstrip("!") + (
                     COMMENTS if plain & COMMENT_WORDS else MARKED if name in AROUND or plain & marks else "")
-                stack.append((name, f"{stack[-1][1]}>{label}" if stack else label))
+                boxes += 1
+                stack.append((name, f"{stack[-1][1]}>{label}" if stack else label, boxes))
             path = stack[-1][1] if stack else ""
             if not closing:
-                yield path, None
+                yield path, None, box()
     if text := flush():
-        yield path, text
+        yield path, text, box()
 
 
 def holders(path: str):
@@ -131,10 +150,10 @@ def text_mark(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\n{text}") >> 1
 
 
-def slots_of(blocks: list[tuple[str, str | None]]) -> dict[tuple[str, int | None], list[int]]:
+def slots_of(blocks: list[tuple[str, str | None, int]]) -> dict[tuple[str, int | None], list[int]]:
     """Times that each container (path, None) and text (path, mark) occurs in a page, and its characters."""
     found: dict[tuple[str, int | None], list[int]] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         if text is None:
             found.setdefault((path, None), [0, 0])[0] += 1
             continue
@@ -164,21 +183,30 @@ def article_slot(slots: list[tuple[str, int | None, int]]) -> str:
     return max((p.count(">"), p) for p, c in left.items() if c == most)[1]
 
 
+def site_tokens(tokens: list[tuple[str, int | None, int]]) -> list[tuple[str, int | None, int]]:
+    """Skeleton tokens without the texts, if these make up more than half of all text that is not marked as surroundings."""
+    everything = max((c for _, mark, c in tokens if mark is None), default=0)
+    repeated = sum(c for p, mark, c in tokens if mark is not None and MARKED not in p)
+    return [t for t in tokens if t[1] is None] if 2 * repeated > everything else tokens
+
+
 def main_text(page: str | None, slot: str | None, template: list[int] | None = None) -> str:
     """Text of the blocks in ``slot``, or in the page's own best slot if it has no such element."""
     found, known = list(blocks_of(page)), set(template or ())
-    texts = [(p, t) for p, t in found if t]
+    texts = [b for b in found if b[1]]
+    # Boxes with text of the page's own, or that are no plain division: their texts all stay.
+    own_boxes = {b for p, t, b in texts if not known or not DIVISION.search(p) or text_mark(p, t) not in known}
 
-    def inside(slot, known):
+    def inside(slot, boxes):
         start = f"{slot}>" if slot else ""
-        return [t for p, t in texts if (p == slot or p.startswith(start) and MARKED not in p[len(start):])
-                and not (known and text_mark(p, t) in known)]
+        return [t for p, t, b in texts if (p == slot or p.startswith(start) and MARKED not in p[len(start):])
+                and (boxes is None or b in boxes)]
 
-    if slot and (kept := inside(slot, known)):
+    if slot and (kept := inside(slot, own_boxes)):
         return "\n".join(kept)
     own = article_slot([(p, None, c) for (p, mark), (n, c) in slots_of(
-        [(p, t) for p, t in found if t is None or text_mark(p, t) not in known]).items() if n == 1 and mark is None])
-    return "\n".join(inside(own, known) or inside(slot or own, set()) or inside(own, set()))
+        [b for b in found if b[1] is None or b[2] in own_boxes]).items() if n == 1 and mark is None])
+    return "\n".join(inside(own, own_boxes) or inside(slot or own, None) or inside(own, None))
 
 
 @F.arrow_udf(SLOTS)
@@ -192,7 +220,7 @@ def _slots(pages: pa.Array) -> pa.Array:
 def _choice(slots: pa.Array) -> pa.Array:
     rows = []
     for x in slots:
-        tokens = [(s["path"], s["mark"], s["chars"]) for s in x.as_py() or []]
+        tokens = site_tokens([(s["path"], s["mark"], s["chars"]) for s in x.as_py() or []])
         rows.append({"slot": article_slot(tokens), "texts": [mark for _, mark, _ in tokens if mark is not None]})
     return pa.array(rows, pa.struct([("slot", pa.string()), ("texts", pa.list_(pa.int64()))]))
 

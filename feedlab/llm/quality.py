@@ -11,9 +11,12 @@ Jensen-Shannon distance (0 for equal, 1 for disjoint):
 
 References are the mean histograms per language over all documents that pass
 the fixed rules; a document's language is the one whose common words it uses
-most. One that uses none is compared with the mean of all languages. A document is rejected when a distance exceeds its limit. The word
-histogram of a short text is mostly noise, so it counts only from ``WORD_GUARD``
-words on.
+most. One that uses none is compared with the mean of all languages.
+
+A document is rejected when its characters are far from the reference, or when
+both its characters are unusual and its words are far from it. Good text in a language
+without a word list has strange words but the usual characters, so it stays. The word
+histogram of a short text is mostly noise and counts only from ``WORD_GUARD`` words on.
 
 A text is read once: its counts go to a small table in the shared folder, and
 references and verdicts come from there. Null texts have no words and are
@@ -31,6 +34,7 @@ from feedlab.sources.tables import load
 MIN_WORDS = 50
 MOST_REPEATED = 50  # percent of words
 CHAR_LIMIT = 0.30
+CHAR_DOUBT = 0.15  # from here on the words decide
 WORD_LIMIT = 0.23
 WORD_GUARD = 100
 
@@ -147,7 +151,7 @@ def assess(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
         "char_distance": js_distance(F.col("_chars_shares"), F.col("_chars_mean")),
         "word_distance": js_distance(F.col("_word_shares"), F.col("_word_mean"))})
     far = (F.col("char_distance") > CHAR_LIMIT) | (
-        (F.col("n_words") >= WORD_GUARD) & (F.col("word_distance") > WORD_LIMIT))
+        (F.col("n_words") >= WORD_GUARD) & (F.col("char_distance") > CHAR_DOUBT) & (F.col("word_distance") > WORD_LIMIT))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
 
 

@@ -88,6 +88,19 @@ def test_quality_rejects_what_diverges(spark, docs, nothing):
     assert quality.keep_good(nothing).count() == 0
 
 
+def test_quality_keeps_languages_without_word_list(spark):
+    polish = ("Wczoraj po południu poszliśmy z dziećmi nad rzekę, ponieważ pogoda była piękna i nikt nie chciał siedzieć w domu. ",
+              "Starszy syn zabrał wędkę, młodsza córka niosła koszyk z kanapkami, które przygotowała babcia. ",
+              "Kiedy dotarliśmy na miejsce, okazało się, że most jest zamknięty, więc musieliśmy szukać innej drogi przez las. ",
+              "Wieczorem wszyscy byli zmęczeni, ale zadowoleni, bo złowiliśmy trzy ryby i zobaczyliśmy młodego jelenia. ",
+              "Następnego dnia napisałem o tym długi list do przyjaciela, który od lat mieszka za granicą i tęskni za krajem. ",
+              "Odpowiedział szybko, że latem przyjedzie na dwa tygodnie, jeśli tylko dostanie urlop i znajdzie tani bilet na pociąg.")
+    english = [(i, ". ".join(f"In the {a} of {b}" for a, b in zip(prose(i, 60).split(), prose(i + 50, 60).split())), "x", "", "", "") for i in range(20)]
+    rows = spark.createDataFrame([*english, (501, "".join(polish), "x", "", "", "")], SCHEMA)
+    got = quality.assess(rows, ["doc_id"]).filter("_row.doc_id = 501").first()
+    assert got.n_words >= quality.WORD_GUARD and got.word_distance > quality.WORD_LIMIT and got.kept
+
+
 def test_encoding_equals_the_library():
     coder = pieces.Encoder(MODEL)
     rng = random.Random(3)
@@ -279,6 +292,24 @@ def test_page_text_in_a_wrapper_and_with_repeated_notices(spark, start, end):
     assert {r.url: r.text for r in got} == {f"https://h/{i}": prose(i, 40) for i in range(40)}
 
 
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div class='text'>", "</div>")])
+def test_page_text_keeps_what_articles_share(spark, start, end):
+    """Versions of one article, and a heading that every article of a host has."""
+    same = [prose(n, 30) for n in range(3)]
+    versions = [[same[0], f"Version {i} {prose(i + 10, 8)}", *same[1:]] for i in range(4)]
+    articles = [["Summary", prose(i + 20, 60), "Sources", prose(i + 40, 9)] for i in range(9)]
+    rows = [(f"https://{host}/{i}", page(start + "".join(f"<p>{t}</p>" for t in texts) + end), "\n".join(texts))
+            for host, pages in (("v", versions), ("a", articles)) for i, texts in enumerate(pages)]
+    got = html_text.extract(spark.createDataFrame(rows, "url string, html string, want string")).collect()
+    assert len(got) == 13 and all(r.text == r.want for r in got)
+
+
+def test_page_text_keeps_formulas_and_named_sections():
+    body = ("<article><p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be odd.</p>"
+            "<section class='related-work'><p>Others tried.</p></section><section class='comments'><p>first!</p></section></article>")
+    assert html_text.main_text(page(body), None) == "Let x be odd.\nOthers tried."
+
+
 def test_page_text_keeps_title_and_lead(spark):
     """Short texts outside the longest element belong to the article, also beside very long pages."""
     def parts(i):
