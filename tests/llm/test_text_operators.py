@@ -95,8 +95,13 @@ def test_quality_keeps_languages_without_word_list(spark):
               "Wieczorem wszyscy byli zmęczeni, ale zadowoleni, bo złowiliśmy trzy ryby i zobaczyliśmy młodego jelenia. ",
               "Następnego dnia napisałem o tym długi list do przyjaciela, który od lat mieszka za granicą i tęskni za krajem. ",
               "Odpowiedział szybko, że latem przyjedzie na dwa tygodnie, jeśli tylko dostanie urlop i znajdzie tani bilet na pociąg.")
-    english = [(i, ". ".join(f"In the {a} of {b}" for a, b in zip(prose(i, 60).split(), prose(i + 50, 60).split())), "x", "", "", "") for i in range(20)]
-    rows = spark.createDataFrame([*english, (501, "".join(polish), "x", "", "", "")], SCHEMA)
+    english = ("Yesterday afternoon we went to the river with the children, because the weather was lovely and nobody wanted to stay at home. ",
+               "The older boy took a fishing rod, and his sister carried a basket of sandwiches that their grandmother had made for the trip. ",
+               "When we got there, the bridge was closed, so we had to look for another way through the forest. ",
+               "In the evening everybody was tired but happy: we had caught three fish and seen a young deer. ",
+               "The next day I wrote a long letter about it to a friend who lives abroad and is homesick. ",
+               "He soon answered that he will come for two weeks in summer, if a cheap ticket for the train is to be found.")
+    rows = spark.createDataFrame([(500, "".join(english), "x", "", "", ""), (501, "".join(polish), "x", "", "", "")], SCHEMA)
     got = quality.assess(rows, ["doc_id"]).filter("_row.doc_id = 501").first()
     assert got.n_words >= quality.WORD_GUARD and got.word_distance > quality.WORD_LIMIT and got.kept
 
