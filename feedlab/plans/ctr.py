@@ -163,9 +163,9 @@ def model_rows(samples: DataFrame) -> DataFrame:
         F.col("label").cast("double").alias("y"))
 
 
-def split_rows(rows: DataFrame, seed: int = 42):
+def split_rows(rows: DataFrame, seed: int = 42, train_fraction: float = 0.7):
     key = F.concat_ws("|", F.col("user_id").cast("string"), F.col("item_id").cast("string"), F.col("timestamp"))
-    return seeded_split(rows, key, 0.7, seed)
+    return seeded_split(rows, key, train_fraction, seed)
 
 
 def feature_pipeline(variant: str = "plain", with_clicks: bool = True) -> Pipeline:

@@ -1,10 +1,9 @@
 """User profiles: the profile table, its JSON message stream, and the profile cell table.
 
 Message parsing is declared (no schema inference): a message is valid when it
-is one JSON object whose ``uid`` is an integer or a string of digits. Window and
-running-count reports over the stream are written once as DataFrame
-transformations; they run on a batch read of the topic here and on a
-``readStream`` in ``feedlab.streaming``.
+is one JSON object whose ``uid`` is an integer or a string of digits. The reports
+here read the stored topic as a batch; ``feedlab.streaming.profile_reports`` keeps
+those on hours and windows current while messages arrive.
 """
 
 from __future__ import annotations
@@ -140,16 +139,24 @@ def offset_mod_counts(messages: DataFrame, m: int = 5) -> DataFrame:
 
 
 def running_totals(parsed: DataFrame) -> DataFrame:
-    """Totals per star sign after every hourly batch, every sign seen so far included.
+    """Totals per star sign after every hourly batch, every sign seen so far included."""
+    signed = parsed.filter(F.col("star_sign").isNotNull()).withColumn("h", F.date_trunc("hour", "ts"))
+    return totals_by_hour(signed.groupBy("star_sign", "h").agg(F.count(F.lit(1)).alias("c")))
+
+
+def totals_by_hour(hourly: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """Running totals from counts ``c`` by ``star_sign`` and hour ``h``.
 
     Hourly counts are tiny (signs x hours); each sign's batches run from its
-    first hour to the last hour of all counted messages.
+    first hour to the last hour of all counted messages. ``initial`` holds earlier
+    totals (``star_sign``, ``total``): its signs count as seen from the first hour on.
     """
-    signed = parsed.filter(F.col("star_sign").isNotNull()).withColumn("h", F.date_trunc("hour", "ts"))
-    hourly = signed.groupBy("star_sign", "h").agg(F.count(F.lit(1)).alias("c"))
-    last = hourly.agg(F.max("h")).first()[0]
+    earliest, last = hourly.agg(F.min("h"), F.max("h")).first()
     if last is None:
         return hourly.select(F.col("h").alias("batch_end"), "star_sign", F.col("c").cast("bigint").alias("total"))
+    if initial is not None:
+        before = initial.select("star_sign", F.lit(earliest).cast("timestamp").alias("h"), F.col("total").alias("c"))
+        hourly = hourly.unionByName(before).groupBy("star_sign", "h").agg(F.sum("c").alias("c"))
     first = hourly.groupBy("star_sign").agg(F.min("h").alias("first"))
     batches = first.select("star_sign", F.explode(F.sequence(
         "first", F.lit(last).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))).alias("h"))
