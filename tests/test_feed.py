@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +116,20 @@ def test_article_samples_shape(spark, sf_small):
     samples = S.article_training_samples_query(spark, sf_small)
     assert len(samples.columns) == 19
     assert samples.count() == M.feed_sample_assembly_query(spark, sf_small).count()
+
+
+def _one_reader(items, entries):
+    """Made-up log: one user with a long history and one impression of each item."""
+    history = ",".join(f"{i}_2_1_{i}_3_4_5_6_7_8" for i in range(entries))
+    rows = [f"20260301^2^u1^{'^'.join(['1'] * 22)}^{history}"]
+    for i in range(items):
+        rows += [f"20260301^1^0^u1^{i}^2^2026-03-01 10:00:00^3^10.0.0.1", f"20260301^3^{i}^2^{'^'.join(['5'] * 28)}"]
+    return rows
+
+
+def test_histories_are_shuffled_once(spark):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        M.assemble(_lines(spark, _one_reader(3, 3))).explain("formatted")
+    nodes = [n for n in plan.getvalue().split("\n\n") if ") Exchange" in n]
+    assert sum("userHList" in n for n in nodes) == 1
