@@ -1,11 +1,13 @@
 import contextlib
 import io
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedlab.plans import feed as M
 from feedlab.plans import feed_samples as S
+from feedlab.session import shared_dir
 from tests.oracle import assert_same
 
 CASES = [
@@ -133,3 +135,14 @@ def test_histories_are_shuffled_once(spark):
         M.assemble(_lines(spark, _one_reader(3, 3))).explain("formatted")
     nodes = [n for n in plan.getvalue().split("\n\n") if ") Exchange" in n]
     assert sum("userHList" in n for n in nodes) == 1
+
+
+@pytest.mark.parametrize("build,history", [(S.article_samples, "userKeywordHistory")])
+def test_a_shared_history_is_not_stored_for_each_sample(spark, build, history):
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    samples, _ = build(_lines(spark, _one_reader(200, 400)))
+    size = sum(f.stat().st_size for f in set(shared.rglob("*")) - before if f.is_file())
+    assert size < 1_000_000
+    found = [r[history].split(",") for r in samples.select(history).collect()]
+    assert len(found) == 200 and all(len(h) == 400 for h in found) and len({tuple(h) for h in found}) == 1
