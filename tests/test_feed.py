@@ -137,7 +137,7 @@ def test_histories_are_shuffled_once(spark):
     assert sum("userHList" in n for n in nodes) == 1
 
 
-@pytest.mark.parametrize("build,history", [(S.article_samples, "userKeywordHistory")])
+@pytest.mark.parametrize("build,history", [(S.article_samples, "userKeywordHistory"), (S.video_samples, "userKeywordHistory")])
 def test_a_shared_history_is_not_stored_for_each_sample(spark, build, history):
     shared = Path(shared_dir(spark).removeprefix("file:"))
     before = set(shared.rglob("*"))
