@@ -146,3 +146,15 @@ def test_a_shared_history_is_not_stored_for_each_sample(spark, build, history):
     assert size < 1_000_000
     found = [r[history].split(",") for r in samples.select(history).collect()]
     assert len(found) == 200 and all(len(h) == 400 for h in found) and len({tuple(h) for h in found}) == 1
+
+
+def test_truncation_reads_a_history_once_for_all_labels(spark, tmp_path):
+    """A made-up log in which every label of a busy user meets every snapshot."""
+    _lines(spark, _one_reader(3, 3)).write.parquet(f"{tmp_path}/feed_log.parquet")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        rows = M.feed_leakage_truncation_query(spark, str(tmp_path))
+        rows.explain("formatted")
+    nodes = plan.getvalue().split("\n\n")
+    assert not any("userHList" in n for n in nodes if ") Exchange" in n or "Join" in n.split("\n")[0])
+    assert sorted(r.history_items for r in rows.collect()) == [[2, 1, 0]] * 3
