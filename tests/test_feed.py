@@ -158,3 +158,16 @@ def test_truncation_reads_a_history_once_for_all_labels(spark, tmp_path):
     nodes = plan.getvalue().split("\n\n")
     assert not any("userHList" in n for n in nodes if ") Exchange" in n or "Join" in n.split("\n")[0])
     assert sorted(r.history_items for r in rows.collect()) == [[2, 1, 0]] * 3
+
+
+def test_manifest_of_a_busy_user_needs_little_room(spark, tmp_path):
+    """A made-up log in which 40 labels of one user meet 40 snapshots, each with a long history of its own."""
+    rows = _one_reader(40, 400)
+    snapshots = [rows[0].replace("_3_4_5_6_7_8", f"_{n}_4_5_6_7_8") for n in range(40)]
+    _lines(spark, snapshots + rows[1:]).write.parquet(f"{tmp_path}/feed_log.parquet")
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    sizes = {r.name: r.value for r in S.feed_manifest_query(spark, str(tmp_path)).filter("section = 'vocabulary_size'").collect()}
+    assert sizes["itemId"] == "41"
+    stored = [f for f in set(shared.rglob("*.parquet")) - before if f.parent.name.startswith("assembled")]
+    assert stored and sum(f.stat().st_size for f in stored) < 100_000
