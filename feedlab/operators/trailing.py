@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_PART = 40_000
+
 
 def _steps(rows: DataFrame, key: str, slot: int, windows: Sequence[int], until: str | None = None) -> DataFrame:
     """Steps for ``n`` at ``hour``: each changes the slots from ``low`` to before ``high``; none counts after hour ``until``."""
@@ -45,7 +47,9 @@ def trailing_counts(rows: DataFrame, key: str, counts: dict[str, str], windows:
         parts.append(_steps(seen, key, i * len(windows), windows, "until"))
     measures = [*counts, *distinct]
     slots = [F.sum(F.when((F.col("low") <= k) & (F.col("high") > k), F.col("by")).otherwise(0)).alias(f"_{k}") for k in range(len(measures) * len(windows))]
-    steps = reduce(DataFrame.unionByName, parts).groupBy(key, "at").agg(*slots)
+    # A row makes many steps and a step holds every slot, so tasks get few rows each, however many there are in all.
+    dealt = reduce(DataFrame.unionByName, parts).repartition(rows.count() // ROWS_PER_PART + 1, key)
+    steps = dealt.groupBy(key, "at").agg(*slots)
     so_far = Window.partitionBy(key).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = steps.select(key, F.col("at").alias("hour"), *[
         F.array(*[F.sum(f"_{i * len(windows) + j}").over(so_far) for j in range(len(windows))]).alias(m) for i, m in enumerate(measures)])

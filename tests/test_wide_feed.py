@@ -1,8 +1,13 @@
 """The wide feed log and trailing counters against reference SQL, and by their laws."""
 
+import contextlib
+import io
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from feedlab.operators import trailing
 from feedlab.operators.trailing import trailing_counts
 from feedlab.plans import feed_counters, wide_feed
 from feedlab.plans.feed_layout import WIDE_FIELD_COUNTS
@@ -52,3 +57,15 @@ def test_a_key_with_very_many_rows(spark):
     rows = spark.range(100_000).select(F.lit("hot").alias("key"), (F.col("id") % 5 * 3).alias("hour"), (F.col("id") % 1000).alias("who"))
     found = {r.hour: (r.shown, r.people) for r in trailing_counts(rows, "key", {"shown": "true"}, [2, 3, 100], {"people": ("who", "true")}).collect()}
     assert found == {h: ([0, 20_000 * (h > 0), 20_000 * (h // 3)], [0, 200 * (h > 0), 200 * (h // 3)]) for h in (0, 3, 6, 9, 12)}
+
+
+def test_tasks_of_trailing_counts_stay_small(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"k{i % 7}", i % 50) for i in range(400)], "key string, hour bigint")
+    whole = trailing_counts(rows, "key", {"shown": "true"}, [2, 100])
+    monkeypatch.setattr(trailing, "ROWS_PER_PART", 20)
+    small = trailing_counts(rows, "key", {"shown": "true"}, [2, 100])
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        small.explain()
+    assert re.search(r"hashpartitioning\(key#\d+, 21\)", plan.getvalue())
+    assert sorted(small.collect()) == sorted(whole.collect())
